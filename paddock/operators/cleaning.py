@@ -94,18 +94,16 @@ def finish_position_repair(df: DataFrame, column: str = "FinishPosition",
                            position: str = "position", dnf: str = "DNF") -> DataFrame:
     """Flag non-finishers, parse places and fill missing ones past the worst place.
 
-    The fill value is the table's largest place plus one: a single scalar
-    aggregate (partial maxima per task, one row at the end) joined back as a
-    one-row broadcast.
+    The fill value is the table's largest place plus one: a scalar subquery
+    (partial maxima per task, one value at the end) that Spark evaluates once
+    and inlines as a constant.
     """
     codes = S.NON_FINISH_CODES if codes is None else codes
     raw = S.blank_to_null(column)
     listed = F.when(~raw.isin(*codes), raw)
     parsed = df.withColumns({dnf: listed.isNull(), "_pos": S.parse_number(listed)})
-    fill = parsed.agg((F.max("_pos") + 1).alias("_fill"))
-    return (parsed.crossJoin(F.broadcast(fill))
-            .withColumn(position, F.coalesce(F.col("_pos"), F.col("_fill")))
-            .drop("_pos", "_fill"))
+    fill = parsed.agg(F.max("_pos") + 1).scalar()
+    return parsed.withColumn(position, F.coalesce(F.col("_pos"), fill)).drop("_pos")
 
 
 def wide_off_rail_indicator(df: DataFrame, column: str = "WideOffRail",

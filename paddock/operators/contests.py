@@ -70,39 +70,50 @@ def array_sum_strict(a: Column) -> Column:
                   F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x))
 
 
-def pair_differences(df: DataFrame, group: str, member: str, vector: str,
-                     left: str, right: str) -> DataFrame:
-    """Every pair of members of a group with member_a < member_b.
+def _pairs(members: Column) -> Column:
+    """All (i, j) pairs with i < j of a sorted array, in row-major order."""
+    n = F.size(members)
+    return F.when(n >= 2, F.flatten(F.transform(
+        F.sequence(F.lit(1), n - 1),
+        lambda i: F.transform(F.sequence(i + 1, n),
+                              lambda j: F.struct(F.element_at(members, i).alias("a"),
+                                                 F.element_at(members, j).alias("b"))))))
+
 
-    A self-join on the group key; the output is the n(n-1)/2 pairs a group of
-    n members has, so it is used only where groups are bounded (race fields,
-    fixed-size embedding groups).
+def gather_members(df: DataFrame, group: str, member: str, vector: Column,
+                   unique_only: bool = False) -> DataFrame:
+    """One row per group with its members sorted by id, as (k, v) structs.
+
+    Groups are bounded (race fields, fixed-size id blocks), so each gathered
+    array is small; the partial collect happens before the shuffle.
     """
-    a = df.select(F.col(group), F.col(member).alias(left), F.col(vector).alias("_va"))
-    b = df.select(F.col(group).alias("_g"), F.col(member).alias(right), F.col(vector).alias("_vb"))
-    joined = a.join(b, (F.col(group) == F.col("_g")) & (F.col(left) < F.col(right)))
-    diff = abs_difference(F.col("_va"), F.col("_vb"))
-    return joined.select(group, left, right, diff.alias("abs_diff"),
-                         array_sum_strict(diff).alias("l1"))
+    item = F.struct(F.col(member).alias("k"), vector.alias("v"))
+    g = df.groupBy(group).agg(F.array_sort(F.collect_list(item)).alias("_m"))
+    if unique_only:
+        g = g.withColumn("_m", F.filter("_m", lambda x: F.size(
+            F.filter("_m", lambda y: y["k"] == x["k"])) == 1))
+    return g
 
 
-def concat_pair_differences(df: DataFrame, group: str, member: str, vector: str) -> DataFrame:
-    """All pair differences of a group concatenated in (a, b) order.
+def pair_differences(df: DataFrame, group: str, member: str, vector: Column,
+                     left: str, right: str, unique_only: bool = False) -> DataFrame:
+    """Every pair of members of a group with left < right and their |a - b|.
 
-    Gathers each bounded group once and forms the pairs with array functions:
-    for the sorted members, pair (i, j) for i < j in row-major order.
+    A group of n members yields n(n-1)/2 rows; this is the feature itself,
+    used only on bounded groups.
     """
-    item = F.struct(F.col(member).alias("k"), F.col(vector).alias("v"))
-    g = (df.groupBy(group)
-           .agg(F.array_sort(F.collect_list(item)).alias("_m"), F.count(F.lit(1)).alias("n_vectors"))
-           .filter(F.col("n_vectors") >= 2))
-    n = F.size("_m")
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(1), n - 1),
-        lambda i: F.transform(
-            F.sequence(i + 1, n),
-            lambda j: abs_difference(F.element_at("_m", i)["v"], F.element_at("_m", j)["v"]))))
-    diffs = pairs.alias("_d")
-    return (g.select(group, "n_vectors", diffs)
+    g = gather_members(df, group, member, vector, unique_only)
+    p = g.select(group, F.explode(_pairs(F.col("_m"))).alias("_p"))
+    diff = abs_difference(F.col("_p.a.v"), F.col("_p.b.v"))
+    return p.select(group, F.col("_p.a.k").alias(left), F.col("_p.b.k").alias(right),
+                    diff.alias("abs_diff"), array_sum_strict(diff).alias("l1"))
+
+
+def concat_pair_differences(df: DataFrame, group: str, member: str, vector: Column) -> DataFrame:
+    """All pair differences of each group with 2+ members concatenated in pair order."""
+    g = (gather_members(df, group, member, vector)
+         .withColumn("n_vectors", F.size("_m").cast("long")).filter(F.col("n_vectors") >= 2))
+    diffs = F.transform(_pairs(F.col("_m")), lambda p: abs_difference(p["a"]["v"], p["b"]["v"]))
+    return (g.select(group, "n_vectors", diffs.alias("_d"))
              .select(group, "n_vectors",
                      F.when(~F.exists("_d", lambda d: d.isNull()), F.flatten("_d")).alias("concat")))

@@ -175,10 +175,8 @@ def horse_margin_form(df: DataFrame, out: str = "form") -> DataFrame:
 
 
 def fill_with_mean(df: DataFrame, column: str) -> DataFrame:
-    """Missing values take the mean of the column over the frame (a one-row broadcast)."""
-    mean = df.agg(F.avg(column).alias("_mean"))
-    return (df.crossJoin(F.broadcast(mean))
-              .withColumn(column, F.coalesce(F.col(column), F.col("_mean"))).drop("_mean"))
+    """Missing values take the mean of the column over the frame (a scalar subquery)."""
+    return df.withColumn(column, F.coalesce(F.col(column), df.agg(F.avg(column)).scalar()))
 
 
 def form_forecast(df: DataFrame, period_from: dt.date = LATER_FROM) -> DataFrame:

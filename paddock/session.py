@@ -57,3 +57,8 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, label: str) -> str:
     """A new, unused folder name below the work folder for one run."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The stable location of a job's output table below the work folder."""
+    return os.path.join(work_dir(spark), "tables", name)

@@ -68,14 +68,17 @@ def read_race_entries(spark: SparkSession, base: str, validate: bool = True) ->
     return check_schema(df, RACE_ENTRY_FIELDS, OPTIONAL_ENTRY_COLUMNS) if validate else df
 
 
-def write_parquet(df: DataFrame, path: str) -> str:
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the table at ``path``.
 
     Spark's overwrite first deletes the old files and the commit protocol
     only publishes the new ones when every task has finished, so a failed
     job leaves no partial table.
     """
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
