@@ -12,8 +12,8 @@ share of a table, so entities above ``hot_rows`` rows are split by time
 bucket instead:
 
 1. a cheap grouped count (combined map-side) finds the hot entities; their
-   number is at most ``rows / hot_rows`` and is checked before the list is
-   broadcast; above ``max_hot_keys`` every entity is bucketed instead;
+   number is at most ``rows / hot_rows``, and at most ``MAX_HOT_KEYS`` are
+   listed in the plan; above that every entity is bucketed instead;
 2. the main window runs over ``(entity, bucket)``, where a cold entity has a
    single bucket, so its result is final;
 3. for hot entities the last ``n_prev`` rows of each bucket (``tails``) are
@@ -28,12 +28,17 @@ bucket of one entity.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from paddock.session import work_dir
 
 HOT_ROWS_CONF = "paddock.history.hotRows"
 DEFAULT_HOT_ROWS = 2_000_000
-MAX_HOT_KEYS = 100_000
+MAX_HOT_KEYS = 10_000
 # Bucket value for rows without a time; they sort after every real day.
 LAST_BUCKET = 2**62
 
@@ -65,9 +70,46 @@ def _hot_rows(df: DataFrame, hot_rows: int | None) -> int:
     return int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
 
 
+@dataclass
+class HotKeys:
+    """Entity ids above the row threshold; ``every`` when there are too many to list."""
+
+    keys: list = field(default_factory=list)
+    null_hot: bool = False
+    every: bool = False
+
+
+def find_hot_keys(df: DataFrame, entities: list[str], hot_rows: int | None = None) -> dict[str, HotKeys]:
+    """Hot ids of several entity columns in one job: a grouped count per column.
+
+    Each count is combined on its tasks before the shuffle; only ids above
+    the threshold reach the driver, at most ``rows / threshold`` per column,
+    and the collect is bounded by ``MAX_HOT_KEYS`` per column.
+    """
+    threshold = _hot_rows(df, hot_rows)
+    parts = [df.groupBy(e).count().filter(F.col("count") > threshold)
+               .select(F.lit(e).alias("entity"), F.col(e).cast("string").alias("key"))
+               .limit(MAX_HOT_KEYS + 1) for e in entities]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    found = {e: HotKeys() for e in entities}
+    for r in stacked.collect():
+        hk = found[r["entity"]]
+        if r["key"] is None:
+            hk.null_hot = True
+        else:
+            t = df.schema[r["entity"]].dataType
+            hk.keys.append(int(r["key"]) if isinstance(t, T.IntegralType) else r["key"])
+    for hk in found.values():
+        if len(hk.keys) > MAX_HOT_KEYS:
+            hk.keys, hk.every = [], True
+    return found
+
+
 def trailing_stats(df: DataFrame, entity: str, order: list[str], values: dict[str, str],
                    n_prev: int = 4, ties: str = "rows", null_entity: str = "shared",
-                   hot_rows: int | None = None) -> DataFrame:
+                   hot_rows: int | None = None, hot: HotKeys | None = None) -> DataFrame:
     """Add ``{stem}_avg`` and ``{stem}_sd`` for each ``stem: value column``.
 
     ``order`` is the total order within an entity, time first, all ascending
@@ -75,36 +117,37 @@ def trailing_stats(df: DataFrame, entity: str, order: list[str], values: dict[st
     time count; ``ties="exclude"`` uses only rows with a strictly earlier
     time (the statistic of the first row of its time group). With
     ``null_entity="none"`` rows without an entity get null statistics and
-    join no window; with ``"shared"`` they form one group.
+    join no window; with ``"shared"`` they form one group. ``hot`` passes
+    hot ids found beforehand (see ``find_hot_keys``), so that a chain of
+    windows over one table counts them in one job.
     """
     if ties not in ("rows", "exclude"):
         raise ValueError("ties must be 'rows' or 'exclude'")
     stats = _stat_names(values)
     if null_entity == "none":
-        nulls = df.filter(F.col(entity).isNull()).withColumns(
-            {s: F.lit(None).cast("double") for s in stats})
-        known = trailing_stats(df.filter(F.col(entity).isNotNull()), entity, order, values,
-                               n_prev, ties, "shared", hot_rows)
-        return known.unionByName(nulls)
+        # Rows without an id are windowed as one group (split by day if large)
+        # and then lose their statistics; this keeps the plan a single branch.
+        shared = trailing_stats(df, entity, order, values, n_prev, ties, "shared", hot_rows, hot)
+        known = F.col(entity).isNotNull()
+        return shared.withColumns({s: F.when(known, F.col(s)) for s in stats})
     if null_entity != "shared":
         raise ValueError("null_entity must be 'shared' or 'none'")
 
     time_col = order[0]
     columns = df.columns
-    threshold = _hot_rows(df, hot_rows)
-    hot = (df.groupBy(entity).count().filter(F.col("count") > threshold)
-             .select(F.col(entity).alias("_hot_key"), F.lit(True).alias("_hot")))
-    n_hot = hot.count()
-    if n_hot == 0:
+    if hot is None:
+        hot = find_hot_keys(df, [entity], hot_rows)[entity]
+    n_hot = len(hot.keys) + int(hot.null_hot)
+    if hot.every:
+        base = df.withColumns({"_hot": F.lit(True), "_b": _day_bucket(time_col)})
+    elif n_hot == 0:
         base = df.withColumns({"_hot": F.lit(False), "_b": F.lit(-1).cast("long")})
-    elif n_hot <= MAX_HOT_KEYS:
-        base = (df.join(F.broadcast(hot), F.col(entity).eqNullSafe(F.col("_hot_key")), "left")
-                  .drop("_hot_key")
-                  .withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False))))
-        base = base.withColumn("_b", F.when(F.col("_hot"), _day_bucket(time_col))
-                               .otherwise(F.lit(-1).cast("long")))
     else:
-        base = df.withColumns({"_hot": F.lit(True), "_b": _day_bucket(time_col)})
+        is_hot = F.coalesce(F.col(entity).isin(hot.keys), F.lit(False)) if hot.keys else F.lit(False)
+        if hot.null_hot:
+            is_hot = is_hot | F.col(entity).isNull()
+        base = df.withColumn("_hot", is_hot).withColumn(
+            "_b", F.when(F.col("_hot"), _day_bucket(time_col)).otherwise(F.lit(-1).cast("long")))
 
     part = Window.partitionBy(entity, "_b")
     ordered = part.orderBy(*_order_cols(order))
@@ -123,9 +166,13 @@ def trailing_stats(df: DataFrame, entity: str, order: list[str], values: dict[st
     else:
         head_rows = F.col("_rn") <= n_prev
 
-    if n_hot == 0:
+    if n_hot == 0 and not hot.every:
         return first.select(*columns, *stats)
 
+    # Three branches read the first pass; a checkpoint in the shared folder
+    # computes it once and keeps chained windows from multiplying the plan.
+    work_dir(df.sparkSession)
+    first = first.checkpoint()
     needed = list(dict.fromkeys([time_col, *values.values()]))
     tails = (first.filter(F.col("_hot") & (F.col("_rn") > F.col("_cnt") - n_prev))
                   .groupBy(entity, "_b")

@@ -79,7 +79,7 @@ WINDOW w AS (PARTITION BY user_id ORDER BY ts ASC NULLS LAST, event_id ASC NULLS
 
 
 def entity_form(df: DataFrame, kind: str, ties: str = "rows", null_entity: str = "shared",
-                hot_rows: int | None = None) -> DataFrame:
+                hot_rows: int | None = None, hot=None) -> DataFrame:
     """Trailing margin and price statistics of each row's horse, dam, sire, driver or trainer.
 
     ``df`` must carry ``margin`` (999 read as null) and ``price`` (NaN read
@@ -88,7 +88,8 @@ def entity_form(df: DataFrame, kind: str, ties: str = "rows", null_entity: str =
     entity, stem, tie_cols = ENTITY_ORDER[kind]
     return trailing_stats(df, entity, ["RaceStartTime", *tie_cols, "margin", "price"],
                           {f"{stem}_margin": "margin", f"{stem}_price": "price"},
-                          n_prev=N_PREVIOUS, ties=ties, null_entity=null_entity, hot_rows=hot_rows)
+                          n_prev=N_PREVIOUS, ties=ties, null_entity=null_entity, hot_rows=hot_rows,
+                          hot=hot)
 
 
 def _form_input(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from paddock.functions import scalars as S
 from paddock.operators import cleaning as C
 from paddock.operators.encoding import fit_one_hot, impute_by_group_means
 from paddock.operators.factors import MixedFactorsModel, fit_mixed_factors, infer_roles
-from paddock.operators.history import trailing_stats
+from paddock.operators.history import find_hot_keys, trailing_stats
 from paddock.plans.form_jobs import ENTITY_ORDER, N_PREVIOUS
 from paddock.plans.periods import EARLIER_AFTER, EARLIER_BEFORE, HISTORY_START, LATER_FROM
 from paddock.session import table_dir
@@ -75,11 +75,12 @@ def fit_factors(df: DataFrame) -> MixedFactorsModel:
 
 def factor_histories(df: DataFrame, ties: str = "rows", null_entity: str = "shared") -> DataFrame:
     """Trailing mean and deviation of the five factors over four previous rows, per entity."""
+    hot = find_hot_keys(df, [e for e, _, _ in ENTITY_ORDER.values()])
     out = df
     for entity, stem, tie_cols in ENTITY_ORDER.values():
         out = trailing_stats(out, entity, ["RaceStartTime", *tie_cols, *DIMS],
                              {f"{stem}_{d}": d for d in DIMS}, n_prev=N_PREVIOUS,
-                             ties=ties, null_entity=null_entity)
+                             ties=ties, null_entity=null_entity, hot=hot[entity])
     return out
 
 
