@@ -144,10 +144,16 @@ CATEGORY_LEVELS_SQL = " UNION ALL ".join(
     for c in PROFILED_CATEGORIES)
 
 
-def approx_distinct_entities(spark: SparkSession, sf_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct ids: one pass, fixed memory per column."""
+def approx_distinct_entities(spark: SparkSession, sf_dir: str, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimates of distinct ids: one pass, fixed memory per column.
+
+    ``lg_k = 14`` gives 2^14 buckets, a relative standard error near 0.8%.
+    Sketches start sparse and merge across tasks, so small partitions stay
+    cheap and the partial sketches are all that crosses the shuffle.
+    """
     df = read_race_entries(spark, sf_dir)
-    wide = df.agg(*[F.approx_count_distinct(c, rsd).cast("double").alias(c) for c in ENTITY_COLUMNS])
+    wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double").alias(c)
+                    for c in ENTITY_COLUMNS])
     return wide.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("approx_distinct"))
         for c in ENTITY_COLUMNS])).alias("_e")).select("_e.*")
