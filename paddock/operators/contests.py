@@ -117,3 +117,13 @@ def concat_pair_differences(df: DataFrame, group: str, member: str, vector: Colu
     return (g.select(group, "n_vectors", diffs.alias("_d"))
              .select(group, "n_vectors",
                      F.when(~F.exists("_d", lambda d: d.isNull()), F.flatten("_d")).alias("concat")))
+
+
+def stack_runner_lists(lists: DataFrame, race: str = "RaceID") -> DataFrame:
+    """Undo ``race_runner_lists``: one row per runner again, repeats kept.
+
+    ``inline`` over the zipped arrays is a generator inside the same stage,
+    so no shuffle is needed whatever the number of races.
+    """
+    zipped = F.arrays_zip(F.col("horse_ids").alias("HorseID"), F.col("margins").alias("BeatenMargin"))
+    return lists.select(race, F.inline(zipped))

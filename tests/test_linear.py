@@ -61,3 +61,10 @@ def test_scores_use_only_the_row_features(spark, data_root):
     expected = coef["intercept"] + sum(coef[c] * x[c] for c in LJ.LINEAR_FEATURES)
     assert np.allclose(np.sort(scored["predicted"].dropna()), np.sort(expected.dropna()), rtol=1e-9)
     assert scored["predicted"].isna().sum() == expected.isna().sum()
+
+
+def test_mean_squared_error_skips_unknown_rows(spark):
+    from paddock.operators.regression import mean_squared_error
+    df = spark.createDataFrame([(1.0, 2.0), (3.0, None), (None, 1.0), (0.0, 0.0)], "y double, p double")
+    r = mean_squared_error(df, "y", "p").first()
+    assert r.rows == 2 and abs(r.mse - 0.5) < 1e-12

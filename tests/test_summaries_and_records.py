@@ -102,3 +102,12 @@ def test_amendments_applied_twice_change_nothing(spark, data_root, tmp_path):
     once = R.apply_corrections(entries, corr).drop("amended")
     twice = R.apply_corrections(once, corr).drop("amended")
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_runner_lists_unstack_to_every_input_row(spark, data_root):
+    from compare import as_bag
+    from paddock.operators.contests import stack_runner_lists
+    folder = _folder(data_root, "odd")
+    back = stack_runner_lists(SJ.race_runner_lists(spark, folder))
+    _, rows = duck(folder, "SELECT RaceID, HorseID, NULLIF(BeatenMargin, 999) FROM race_entries")
+    assert as_bag(map(tuple, back.collect())) == as_bag(rows)
