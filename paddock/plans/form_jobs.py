@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import scalars as S
@@ -216,7 +216,6 @@ def form_win_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _winners(df: DataFrame) -> DataFrame:
     """Mark rows whose margin equals the race's smallest known margin."""
-    from pyspark.sql import Window
     w = Window.partitionBy("RaceID")
     return df.withColumns({
         "_best": F.min("BeatenMargin").over(w),
@@ -291,3 +290,37 @@ SELECT period, COUNT(*) AS rows, AVG((margin - prediction) * (margin - predictio
 FROM f WHERE period IS NOT NULL AND margin IS NOT NULL AND prediction IS NOT NULL
 GROUP BY period
 """
+
+
+_FORECAST_ROWS = f"f AS ({FORM_WIN_PROBABILITY_SQL})"
+
+FORM_FORECAST_LOG_LOSS_SQL = f"""
+WITH {_FORECAST_ROWS},
+r AS (SELECT RaceID, COUNT(*) - COUNT(winprobability) AS pnull, MIN(BeatenMargin) AS best
+      FROM f GROUP BY RaceID),
+w AS (SELECT f.RaceID, COUNT(*) AS winners, MAX(f.winprobability) AS p
+      FROM f JOIN r USING (RaceID) WHERE f.BeatenMargin = r.best GROUP BY f.RaceID)
+SELECT COUNT(*) AS races, AVG(-ln(p)) AS log_loss
+FROM r JOIN w USING (RaceID) WHERE r.pnull = 0 AND w.winners = 1
+"""
+
+FORM_FORECAST_CALIBRATION_SQL = f"""
+WITH {_FORECAST_ROWS},
+b AS (SELECT *, MIN(BeatenMargin) OVER (PARTITION BY RaceID) AS best FROM f)
+SELECT CAST(LEAST(FLOOR(winprobability * 10), 9) AS INTEGER) AS bucket, COUNT(*) AS runners,
+       AVG(winprobability) AS mean_probability,
+       AVG(CASE WHEN BeatenMargin = best THEN 1.0 ELSE 0.0 END) AS win_rate
+FROM b WHERE winprobability IS NOT NULL GROUP BY 1
+"""
+
+FORM_FORECAST_TOP_PICK_ACCURACY_SQL = f"""
+WITH {_FORECAST_ROWS},
+r AS (SELECT RaceID, COUNT(*) - COUNT(winprobability) AS pnull, COUNT(BeatenMargin) AS known,
+             MIN(BeatenMargin) AS best, MAX(winprobability) AS pmax FROM f GROUP BY RaceID),
+h AS (SELECT r.RaceID,
+             MAX(CASE WHEN f.winprobability = r.pmax AND f.BeatenMargin = r.best THEN 1 ELSE 0 END) AS hit
+      FROM r JOIN f USING (RaceID) WHERE r.pnull = 0 AND r.known > 0 GROUP BY r.RaceID)
+SELECT COUNT(*) AS races, CAST(COALESCE(SUM(hit), 0) AS BIGINT) AS hits,
+       CASE WHEN COUNT(*) > 0 THEN SUM(hit) / COUNT(*) END AS accuracy
+FROM h
+"""

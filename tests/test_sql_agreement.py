@@ -34,6 +34,9 @@ PAIRS = [
     (FJ.win_probability_from_margin, FJ.WIN_PROBABILITY_FROM_MARGIN_SQL),
     (FJ.form_win_probability, FJ.FORM_WIN_PROBABILITY_SQL),
     (FJ.form_forecast_mse_by_period, FJ.FORM_FORECAST_MSE_BY_PERIOD_SQL),
+    (FJ.form_forecast_log_loss, FJ.FORM_FORECAST_LOG_LOSS_SQL),
+    (FJ.form_forecast_calibration, FJ.FORM_FORECAST_CALIBRATION_SQL),
+    (FJ.form_forecast_top_pick_accuracy, FJ.FORM_FORECAST_TOP_PICK_ACCURACY_SQL),
 ]
 
 
