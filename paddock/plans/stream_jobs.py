@@ -23,6 +23,7 @@ returns the table it maintains, read as a batch.
 from __future__ import annotations
 
 import hashlib
+import sys
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,9 @@ from pyspark.sql import functions as F
 from paddock.functions import scalars as S
 from paddock.operators.history import trailing_stats
 from paddock.operators.records import CARD_COLUMNS, CORRECTED_FIELDS
-from paddock.session import table_dir
+from paddock.operators import history
+from paddock.session import code_fingerprint, table_dir
+from paddock.streaming import tables as streaming_tables
 from paddock.sources.tables import RACE_ENTRY_COLUMNS
 from paddock.streaming.tables import (current_rows, delivery_glob, file_stream, read_versions,
                                       run_available, write_version)
@@ -41,8 +44,9 @@ COUNT_WINDOW = "1 day"
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
-    """The folder of one job over one source: its tables and its checkpoint."""
-    digest = hashlib.sha256(source.encode()).hexdigest()[:12]
+    """The folder of one job over one source and one version of this code."""
+    code = code_fingerprint(sys.modules[__name__], streaming_tables, history)
+    digest = hashlib.sha256(f"{source}|{code}".encode()).hexdigest()[:12]
     return table_dir(spark, f"{job}-{digest}")
 
 

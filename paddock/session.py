@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -62,3 +63,16 @@ def fresh_subdir(spark: SparkSession, label: str) -> str:
 def table_dir(spark: SparkSession, name: str) -> str:
     """The stable location of a job's output table below the work folder."""
     return os.path.join(work_dir(spark), "tables", name)
+
+
+def code_fingerprint(*modules) -> str:
+    """A short digest of the given modules' source files.
+
+    Stream state, saved models and training checkpoints live in folders keyed
+    by it, so a changed job never resumes from state written by older code.
+    """
+    digest = hashlib.sha256()
+    for m in modules:
+        with open(m.__file__, "rb") as f:
+            digest.update(f.read())
+    return digest.hexdigest()[:12]
