@@ -2,20 +2,21 @@
 
 Each operator is a DataFrame -> DataFrame function that adds or replaces
 columns in a single projection, so a chain of them plans as one stage.
-Race-level values use a window over RaceID: a race's field is bounded by the
-starting gate (a few dozen runners at most), so that window never concentrates
-rows, unlike the entity windows in ``history``.
+Race-level values (a race's largest margin, its age bounds) are per-race
+aggregates joined back to the rows (``groups.with_group_aggregates``), so
+even a race with an enormous number of rows is never handled in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.functions import scalars as S
+from paddock.operators.groups import with_group_aggregates
 
 # Outcome and admin columns removed before encoding (known after the race or unused).
 POST_RACE_COLUMNS = [
@@ -28,10 +29,6 @@ POST_RACE_COLUMNS = [
 TEMPORAL_FRAGMENTS = ["date", "time"]
 
 
-def race_window(key: str = "RaceID") -> Window:
-    return Window.partitionBy(key)
-
-
 def _date(value: str | dt.date) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
 
@@ -78,10 +75,11 @@ def repair_margin(df: DataFrame, margin: str = "BeatenMargin", race: str = "Race
                   flag: str | None = None) -> DataFrame:
     """Unknown margins become the largest known margin of the race."""
     m = S.known_margin(margin)
-    out = {margin: F.coalesce(m, F.max(m).over(race_window(race)))}
+    staged = with_group_aggregates(df, race, {"_race_max": F.max(m)})
+    out = {margin: F.coalesce(m, F.col("_race_max"))}
     if flag:
         out = {flag: m.isNull(), **out}
-    return df.withColumns(out)
+    return staged.withColumns(out).drop("_race_max")
 
 
 def fill_constant(df: DataFrame, column: str, value: str) -> DataFrame:
@@ -126,8 +124,7 @@ def race_dates_and_ages(df: DataFrame, ts: str = "RaceStartTime",
 
 
 def race_age_bounds(df: DataFrame, age: str = "HorseAge", race: str = "RaceID") -> DataFrame:
-    w = race_window(race)
-    return df.withColumns({"min_age": F.min(age).over(w), "max_age": F.max(age).over(w)})
+    return with_group_aggregates(df, race, {"min_age": F.min(age), "max_age": F.max(age)})
 
 
 def class_restriction_parts(df: DataFrame, column: str = "ClassRestriction") -> DataFrame:
@@ -156,14 +153,13 @@ def clean_entries(df: DataFrame) -> DataFrame:
     """
     out = blank_to_null(df)
     out = race_dates_and_ages(out)
-    w = race_window()
     m = S.known_margin("BeatenMargin")
+    out = with_group_aggregates(out, "RaceID", {
+        "_race_max": F.max(m), "min_age": F.min("HorseAge"), "max_age": F.max("HorseAge")})
     out = out.withColumns({
-        "BeatenMargin": F.coalesce(m, F.max(m).over(w)),
-        "min_age": F.min("HorseAge").over(w),
-        "max_age": F.max("HorseAge").over(w),
+        "BeatenMargin": F.coalesce(m, F.col("_race_max")),
         "StartingLine": F.col("StartingLine").cast("string"),
         "NoFrontCover": F.col("NoFrontCover").cast("string"),
         **S.class_parts("ClassRestriction"),
-    })
+    }).drop("_race_max")
     return out

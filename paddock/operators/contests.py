@@ -1,15 +1,17 @@
 """Operators over the runners of one contest (race).
 
-A race's field is bounded by the starting gate, so race-keyed windows and
-groups hold a few dozen rows at most and never concentrate data.
+Per-race values are aggregates joined back to the rows. Gathering a race's
+runners into one array (and the pairs built from it) is the output itself;
+a race's field is bounded by the starting gate, so those arrays stay small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions import scalars as S
+from paddock.operators.groups import with_group_aggregates
 
 
 def win_probability(df: DataFrame, margin: str, out: str = "winprobability",
@@ -19,18 +21,18 @@ def win_probability(df: DataFrame, margin: str, out: str = "winprobability",
     Computed in log space, ``exp(l - max l) / sum(exp(l - max l))`` with
     ``l = log(1 / (1 + exp(m)))``, so huge margins neither overflow nor give
     0/0. A race with any missing margin gets null on every row, since a sum
-    that skipped it would misstate the others.
+    that skipped it would misstate the others. The race maximum and sum are
+    per-race aggregates joined back, not windows.
     """
-    w = Window.partitionBy(race)
-    l = S.log_score(margin)
-    staged = df.withColumns({
-        "_l": l,
-        "_lmax": F.max(l).over(w),
-        "_missing": F.count(F.lit(1)).over(w) - F.count(F.col(margin)).over(w),
+    scored = df.withColumn("_l", S.log_score(margin))
+    staged = with_group_aggregates(scored, race, {
+        "_lmax": F.max("_l"),
+        "_missing": F.count(F.lit(1)) - F.count(F.col(margin)),
     })
-    e = F.exp(F.col("_l") - F.col("_lmax"))
-    return (staged.withColumn(out, F.when(F.col("_missing") == 0, e / F.sum(e).over(w)))
-                  .drop("_l", "_lmax", "_missing"))
+    staged = staged.withColumn("_e", F.exp(F.col("_l") - F.col("_lmax")))
+    summed = with_group_aggregates(staged, race, {"_esum": F.sum("_e")})
+    return (summed.withColumn(out, F.when(F.col("_missing") == 0, F.col("_e") / F.col("_esum")))
+                  .drop("_l", "_lmax", "_missing", "_e", "_esum"))
 
 
 def race_field_summary(df: DataFrame) -> DataFrame:

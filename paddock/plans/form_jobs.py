@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import scalars as S
 from paddock.operators import cleaning as C
 from paddock.operators.contests import win_probability
+from paddock.operators.groups import with_group_aggregates
 from paddock.operators.history import trailing_stats
 from paddock.plans.cleaning_jobs import period_label
 from paddock.plans.periods import EARLIER_AFTER, EARLIER_BEFORE, HISTORY_START, LATER_FROM
@@ -217,12 +218,12 @@ def form_win_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _winners(df: DataFrame) -> DataFrame:
     """Mark rows whose margin equals the race's smallest known margin."""
-    w = Window.partitionBy("RaceID")
-    return df.withColumns({
-        "_best": F.min("BeatenMargin").over(w),
-        "_pmax": F.max("winprobability").over(w),
-        "_pnull": F.count(F.lit(1)).over(w) - F.count("winprobability").over(w),
-    }).withColumn("_won", F.coalesce(F.col("BeatenMargin") == F.col("_best"), F.lit(False)))
+    staged = with_group_aggregates(df, "RaceID", {
+        "_best": F.min("BeatenMargin"),
+        "_pmax": F.max("winprobability"),
+        "_pnull": F.count(F.lit(1)) - F.count("winprobability"),
+    })
+    return staged.withColumn("_won", F.coalesce(F.col("BeatenMargin") == F.col("_best"), F.lit(False)))
 
 
 def form_forecast_log_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
