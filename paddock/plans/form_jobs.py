@@ -137,6 +137,66 @@ def dam_form_null_excluded(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _form_output(entity_form(_form_input(spark, sf_dir), "dam", null_entity="none"), "dam")
 
 
+# Distance bands for form at a similar trip: sprint-mile races under 2000 m, middle
+# distances up to 2599 m, and staying races of 2600 m or more.
+DISTANCE_BANDS = [("short", 2000), ("middle", 2600), ("long", None)]
+
+
+def distance_band(c: str = "Distance"):
+    """The band label of a race distance; null when the distance is unknown."""
+    expr = None
+    for label, upper in DISTANCE_BANDS:
+        cond = F.col(c).isNotNull() if upper is None else F.col(c) < upper
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return expr
+
+
+def horse_form_by_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Horse form over the horse's previous starts in the same distance band.
+
+    Same statistics, order and tie rule as ``horse_form``, but a start only sees
+    the horse's earlier starts at a similar distance. Rows without a horse or a
+    distance get no form: their earlier starts cannot be told apart. The window
+    is keyed by horse and band, so a horse's history splits across up to three
+    groups and hot groups are bucketed by day like any other entity.
+    """
+    df = read_race_entries(spark, sf_dir).select(
+        "RaceID", "HorseID", "Distance", "RaceStartTime",
+        S.known_margin("BeatenMargin").alias("margin"), S.known_number("PriceSP").alias("price"))
+    df = df.withColumn("distance_band", distance_band()).withColumn(
+        "_key", F.when(F.col("HorseID").isNotNull() & F.col("distance_band").isNotNull(),
+                       F.concat_ws(":", F.col("HorseID").cast("string"), F.col("distance_band"))))
+    out = trailing_stats(df, "_key", ["RaceStartTime", "RaceID", "margin", "price"],
+                         {"hd_margin": "margin", "hd_price": "price"},
+                         n_prev=N_PREVIOUS, null_entity="none")
+    return out.select("RaceID", "HorseID", "Distance", "distance_band", "RaceStartTime",
+                      "hd_margin_avg", "hd_margin_sd", "hd_price_avg", "hd_price_sd")
+
+
+_BY_DISTANCE_WINDOW = (f"(PARTITION BY HorseID, distance_band ORDER BY RaceStartTime ASC NULLS LAST, "
+                       f"RaceID ASC NULLS LAST, margin ASC NULLS LAST, price ASC NULLS LAST "
+                       f"ROWS BETWEEN {N_PREVIOUS} PRECEDING AND 1 PRECEDING)")
+HORSE_FORM_BY_DISTANCE_SQL = f"""
+WITH v AS (
+  SELECT RaceID, HorseID, Distance, RaceStartTime,
+         NULLIF(BeatenMargin, 999) AS margin,
+         CASE WHEN isnan(PriceSP) THEN NULL ELSE PriceSP END AS price,
+         CASE WHEN Distance < 2000 THEN 'short' WHEN Distance < 2600 THEN 'middle'
+              WHEN Distance IS NOT NULL THEN 'long' END AS distance_band
+  FROM race_entries)
+SELECT RaceID, HorseID, Distance, distance_band, RaceStartTime,
+       CASE WHEN HorseID IS NOT NULL AND distance_band IS NOT NULL
+            THEN AVG(margin) OVER {_BY_DISTANCE_WINDOW} END AS hd_margin_avg,
+       CASE WHEN HorseID IS NOT NULL AND distance_band IS NOT NULL
+            THEN STDDEV_SAMP(margin) OVER {_BY_DISTANCE_WINDOW} END AS hd_margin_sd,
+       CASE WHEN HorseID IS NOT NULL AND distance_band IS NOT NULL
+            THEN AVG(price) OVER {_BY_DISTANCE_WINDOW} END AS hd_price_avg,
+       CASE WHEN HorseID IS NOT NULL AND distance_band IS NOT NULL
+            THEN STDDEV_SAMP(price) OVER {_BY_DISTANCE_WINDOW} END AS hd_price_sd
+FROM v
+"""
+
+
 def events_trailing_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's trailing mean and deviation of value over their previous events."""
     ev = read_table(spark, sf_dir, "events").select("event_id", "user_id", "ts", "value")
