@@ -286,9 +286,13 @@ def _winners(df: DataFrame) -> DataFrame:
     return staged.withColumn("_won", F.coalesce(F.col("BeatenMargin") == F.col("_best"), F.lit(False)))
 
 
-def form_forecast_log_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Mean negative log of the probability given to each race's sole winner."""
-    races = (_winners(form_win_probability(spark, sf_dir))
+def forecast_log_loss(forecast: DataFrame) -> DataFrame:
+    """Mean negative log of the probability a forecast gave each race's sole winner.
+
+    ``forecast`` has ``RaceID``, ``BeatenMargin`` and ``winprobability``. Races
+    with a dead heat for first, or with a runner left unscored, are not counted.
+    """
+    races = (_winners(forecast)
              .groupBy("RaceID")
              .agg(F.max("_pnull").alias("pnull"),
                   F.sum(F.col("_won").cast("int")).alias("winners"),
@@ -297,6 +301,11 @@ def form_forecast_log_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counted.agg(F.count(F.lit(1)).alias("races"), F.avg(-F.log(F.col("p"))).alias("log_loss"))
 
 
+def form_forecast_log_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log loss of the form forecast over the later period's races."""
+    return forecast_log_loss(form_win_probability(spark, sf_dir))
+
+
 def form_forecast_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forecast probability against observed win rate in ten bands."""
     rows = _winners(form_win_probability(spark, sf_dir)).filter(F.col("winprobability").isNotNull())
