@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.operators.encoding import fit_one_hot, safe_names
+from paddock.operators import encoding
+from paddock.operators.encoding import fit_one_hot, impute_by_group_means, safe_names
 from paddock.operators.history import trailing_stats
 from paddock.plans import matrix_jobs as MJ
 
@@ -26,6 +27,21 @@ def test_one_hot_keeps_every_level_and_exact_text(spark):
                                         (0.0, 0.0, 0.0), (0.0, 0.0, 0.0)]
 
 
+def test_group_mean_fill_is_the_same_broadcast_or_shuffled(spark, monkeypatch):
+    # Made-up rows: a group without a name, a group with no known value, repeated rows.
+    rows = [("a", 1.0, None), ("a", 3.0, 2.0), ("a", None, 4.0), ("a", None, 4.0),
+            ("b", None, None), ("b", None, 5.0), (None, None, 7.0), (None, 9.0, None)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    expected = sorted([("a", 1.0, 10 / 3), ("a", 3.0, 2.0), ("a", 2.0, 4.0), ("a", 2.0, 4.0),
+                       ("b", -1.0, 5.0), ("b", -1.0, 5.0), (None, -1.0, 7.0), (None, 9.0, -1.0)],
+                      key=repr)
+    shipped = impute_by_group_means(df, "g", ["x", "y"], default=-1.0).collect()
+    monkeypatch.setattr(encoding, "MAX_BROADCAST_GROUPS", 1)
+    shuffled = impute_by_group_means(df, "g", ["x", "y"], default=-1.0).collect()
+    assert sorted(map(tuple, shipped), key=repr) == expected
+    assert sorted(map(tuple, shuffled), key=repr) == expected
+
+
 def test_one_hot_encode_rows_sum_to_one_per_known_column(spark, data_root):
     folder = os.path.join(data_root, "odd")
     out = MJ.one_hot_encode(spark, folder).toPandas()
