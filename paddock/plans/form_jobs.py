@@ -163,16 +163,63 @@ def horse_form_by_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
     df = read_race_entries(spark, sf_dir).select(
         "RaceID", "HorseID", "Distance", "RaceStartTime",
         S.known_margin("BeatenMargin").alias("margin"), S.known_number("PriceSP").alias("price"))
-    df = df.withColumn("distance_band", distance_band()).withColumn(
-        "_key", F.when(F.col("HorseID").isNotNull() & F.col("distance_band").isNotNull(),
-                       F.concat_ws(":", F.col("HorseID").cast("string"), F.col("distance_band"))))
-    out = trailing_stats(df, "_key", ["RaceStartTime", "RaceID", "margin", "price"],
-                         {"hd_margin": "margin", "hd_price": "price"},
-                         n_prev=N_PREVIOUS, null_entity="none")
+    df = df.withColumn("distance_band", distance_band())
+    out = combined_key_form(df, ["HorseID", "distance_band"], ["RaceStartTime", "RaceID"], "hd")
     return out.select("RaceID", "HorseID", "Distance", "distance_band", "RaceStartTime",
                       "hd_margin_avg", "hd_margin_sd", "hd_price_avg", "hd_price_sd")
 
 
+def combined_key_form(df: DataFrame, parts: list[str], order: list[str], stem: str) -> DataFrame:
+    """Trailing margin and price form of each combination of ``parts`` (say horse and band).
+
+    The combination is one text key, so the hot-key handling of a single
+    entity applies to it unchanged. Rows missing any part get no form.
+    ``order`` goes before margin and price in the order within a combination.
+    """
+    known = F.lit(True)
+    for c in parts:
+        known = known & F.col(c).isNotNull()
+    keyed = df.withColumn("_key", F.when(known, F.concat_ws(":", *[F.col(c).cast("string") for c in parts])))
+    out = trailing_stats(keyed, "_key", [*order, "margin", "price"],
+                         {f"{stem}_margin": "margin", f"{stem}_price": "price"},
+                         n_prev=N_PREVIOUS, null_entity="none")
+    return out.drop("_key")
+
+
+def driver_trainer_form(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Form of each driver and trainer combination over its four previous starts.
+
+    A driver often does best for particular stables; the pair's own recent
+    margins and prices separate that from either one's overall form. Rows
+    without a driver or a trainer get no form.
+    """
+    df = read_race_entries(spark, sf_dir).select(
+        "RaceID", "HorseID", "JockeyID", "TrainerID", "RaceStartTime",
+        S.known_margin("BeatenMargin").alias("margin"), S.known_number("PriceSP").alias("price"))
+    out = combined_key_form(df, ["JockeyID", "TrainerID"], ["RaceStartTime", "RaceID", "HorseID"], "jt")
+    return out.select("RaceID", "HorseID", "JockeyID", "TrainerID", "RaceStartTime",
+                      "jt_margin_avg", "jt_margin_sd", "jt_price_avg", "jt_price_sd")
+
+
+_PAIR_WINDOW = (f"(PARTITION BY JockeyID, TrainerID ORDER BY RaceStartTime ASC NULLS LAST, "
+                f"RaceID ASC NULLS LAST, HorseID ASC NULLS LAST, margin ASC NULLS LAST, "
+                f"price ASC NULLS LAST ROWS BETWEEN {N_PREVIOUS} PRECEDING AND 1 PRECEDING)")
+_PAIR_KNOWN = "JockeyID IS NOT NULL AND TrainerID IS NOT NULL"
+DRIVER_TRAINER_FORM_SQL = f"""
+WITH v AS (
+  SELECT RaceID, HorseID, JockeyID, TrainerID, RaceStartTime,
+         NULLIF(BeatenMargin, 999) AS margin,
+         CASE WHEN isnan(PriceSP) THEN NULL ELSE PriceSP END AS price
+  FROM race_entries)
+SELECT RaceID, HorseID, JockeyID, TrainerID, RaceStartTime,
+       CASE WHEN {_PAIR_KNOWN} THEN AVG(margin) OVER {_PAIR_WINDOW} END AS jt_margin_avg,
+       CASE WHEN {_PAIR_KNOWN} THEN STDDEV_SAMP(margin) OVER {_PAIR_WINDOW} END AS jt_margin_sd,
+       CASE WHEN {_PAIR_KNOWN} THEN AVG(price) OVER {_PAIR_WINDOW} END AS jt_price_avg,
+       CASE WHEN {_PAIR_KNOWN} THEN STDDEV_SAMP(price) OVER {_PAIR_WINDOW} END AS jt_price_sd
+FROM v
+"""
+
+
 _BY_DISTANCE_WINDOW = (f"(PARTITION BY HorseID, distance_band ORDER BY RaceStartTime ASC NULLS LAST, "
                        f"RaceID ASC NULLS LAST, margin ASC NULLS LAST, price ASC NULLS LAST "
                        f"ROWS BETWEEN {N_PREVIOUS} PRECEDING AND 1 PRECEDING)")
