@@ -353,9 +353,13 @@ def form_forecast_log_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
     return forecast_log_loss(form_win_probability(spark, sf_dir))
 
 
-def form_forecast_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Forecast probability against observed win rate in ten bands."""
-    rows = _winners(form_win_probability(spark, sf_dir)).filter(F.col("winprobability").isNotNull())
+def forecast_calibration(forecast: DataFrame) -> DataFrame:
+    """A forecast's probability against the observed win rate in ten probability bands.
+
+    ``forecast`` has ``RaceID``, ``BeatenMargin`` and ``winprobability``; a
+    runner won when its margin is its race's smallest known margin.
+    """
+    rows = _winners(forecast).filter(F.col("winprobability").isNotNull())
     bucket = F.least(F.floor(F.col("winprobability") * 10), F.lit(9)).cast("int")
     return (rows.groupBy(bucket.alias("bucket"))
                 .agg(F.count(F.lit(1)).alias("runners"),
@@ -363,6 +367,11 @@ def form_forecast_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
                      F.avg(F.col("_won").cast("double")).alias("win_rate")))
 
 
+def form_forecast_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Form forecast probability against observed win rate in ten bands."""
+    return forecast_calibration(form_win_probability(spark, sf_dir))
+
+
 def form_forecast_top_pick_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Share of races whose favourite (any row with the top probability) won."""
     rows = _winners(form_win_probability(spark, sf_dir))
