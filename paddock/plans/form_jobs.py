@@ -169,6 +169,40 @@ def horse_form_by_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
                       "hd_margin_avg", "hd_margin_sd", "hd_price_avg", "hd_price_sd")
 
 
+def horse_form_by_going(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Horse form over the horse's previous starts on the same track going.
+
+    Some horses race far better on a wet or a fast track; their form on the
+    day's going separates that from their overall form. Rows without a horse
+    or a going (null or NaN) get no form.
+    """
+    df = read_race_entries(spark, sf_dir).select(
+        "RaceID", "HorseID", S.known_number("GoingID").alias("GoingID"), "RaceStartTime",
+        S.known_margin("BeatenMargin").alias("margin"), S.known_number("PriceSP").alias("price"))
+    out = combined_key_form(df, ["HorseID", "GoingID"], ["RaceStartTime", "RaceID"], "hg")
+    return out.select("RaceID", "HorseID", "GoingID", "RaceStartTime",
+                      "hg_margin_avg", "hg_margin_sd", "hg_price_avg", "hg_price_sd")
+
+
+_GOING_WINDOW = (f"(PARTITION BY HorseID, GoingID ORDER BY RaceStartTime ASC NULLS LAST, "
+                 f"RaceID ASC NULLS LAST, margin ASC NULLS LAST, price ASC NULLS LAST "
+                 f"ROWS BETWEEN {N_PREVIOUS} PRECEDING AND 1 PRECEDING)")
+_GOING_KNOWN = "HorseID IS NOT NULL AND GoingID IS NOT NULL"
+HORSE_FORM_BY_GOING_SQL = f"""
+WITH v AS (
+  SELECT RaceID, HorseID, CASE WHEN isnan(GoingID) THEN NULL ELSE GoingID END AS GoingID,
+         RaceStartTime, NULLIF(BeatenMargin, 999) AS margin,
+         CASE WHEN isnan(PriceSP) THEN NULL ELSE PriceSP END AS price
+  FROM race_entries)
+SELECT RaceID, HorseID, GoingID, RaceStartTime,
+       CASE WHEN {_GOING_KNOWN} THEN AVG(margin) OVER {_GOING_WINDOW} END AS hg_margin_avg,
+       CASE WHEN {_GOING_KNOWN} THEN STDDEV_SAMP(margin) OVER {_GOING_WINDOW} END AS hg_margin_sd,
+       CASE WHEN {_GOING_KNOWN} THEN AVG(price) OVER {_GOING_WINDOW} END AS hg_price_avg,
+       CASE WHEN {_GOING_KNOWN} THEN STDDEV_SAMP(price) OVER {_GOING_WINDOW} END AS hg_price_sd
+FROM v
+"""
+
+
 def combined_key_form(df: DataFrame, parts: list[str], order: list[str], stem: str) -> DataFrame:
     """Trailing margin and price form of each combination of ``parts`` (say horse and band).
 

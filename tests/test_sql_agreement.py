@@ -32,6 +32,7 @@ PAIRS = [
     (FJ.dam_form_null_excluded, FJ.DAM_FORM_NULL_EXCLUDED_SQL),
     (FJ.horse_form_by_distance, FJ.HORSE_FORM_BY_DISTANCE_SQL),
     (FJ.driver_trainer_form, FJ.DRIVER_TRAINER_FORM_SQL),
+    (FJ.horse_form_by_going, FJ.HORSE_FORM_BY_GOING_SQL),
     (FJ.events_trailing_stats, FJ.EVENTS_TRAILING_STATS_SQL),
     (FJ.win_probability_from_margin, FJ.WIN_PROBABILITY_FROM_MARGIN_SQL),
     (FJ.form_win_probability, FJ.FORM_WIN_PROBABILITY_SQL),
@@ -54,12 +55,14 @@ def test_job_matches_sql(spark, data_root, scale, job, sql):
 
 HISTORY_JOBS = [FJ.horse_form, FJ.sire_form, FJ.trainer_form_exclude_same_start,
                 FJ.dam_form_null_excluded, FJ.horse_form_by_distance, FJ.driver_trainer_form,
+                FJ.horse_form_by_going,
                 FJ.form_win_probability]
 HISTORY_SQL = {FJ.horse_form: FJ.HORSE_FORM_SQL, FJ.sire_form: FJ.SIRE_FORM_SQL,
                FJ.trainer_form_exclude_same_start: FJ.TRAINER_FORM_EXCLUDE_SAME_START_SQL,
                FJ.dam_form_null_excluded: FJ.DAM_FORM_NULL_EXCLUDED_SQL,
                FJ.horse_form_by_distance: FJ.HORSE_FORM_BY_DISTANCE_SQL,
                FJ.driver_trainer_form: FJ.DRIVER_TRAINER_FORM_SQL,
+               FJ.horse_form_by_going: FJ.HORSE_FORM_BY_GOING_SQL,
                FJ.form_win_probability: FJ.FORM_WIN_PROBABILITY_SQL}
 
 
