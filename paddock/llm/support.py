@@ -18,6 +18,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def sent_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """Mark the stored table ``df`` for a broadcast join if it has at most ``rows`` rows.
+
+    A longer table is left to a shuffled join, which gives the same result.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def keep_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in the stored table ``ids``.
 
@@ -25,9 +33,7 @@ def keep_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     rows of ``df`` aren't shuffled only to be dropped; a longer one is joined
     by a shuffle.
     """
-    ids = ids.select(key)
-    small = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    return df.join(F.broadcast(ids) if small else ids, key, "left_semi")
+    return df.join(sent_if_small(ids.select(key), BROADCAST_IDS), key, "left_semi")
 
 
 def word_count(text: str | Column) -> Column:
