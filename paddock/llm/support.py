@@ -26,14 +26,14 @@ def sent_if_small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
-def keep_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is in the stored table ``ids``.
+def keep_ids(df: DataFrame, ids: DataFrame, key: str, keep: bool = True) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in the stored table ``ids``, or isn't if ``keep`` is false.
 
     A list of up to BROADCAST_IDS ids is sent to every task, so that the wide
     rows of ``df`` aren't shuffled only to be dropped; a longer one is joined
     by a shuffle.
     """
-    return df.join(sent_if_small(ids.select(key), BROADCAST_IDS), key, "left_semi")
+    return df.join(sent_if_small(ids.select(key), BROADCAST_IDS), key, "left_semi" if keep else "left_anti")
 
 
 def word_count(text: str | Column) -> Column:
