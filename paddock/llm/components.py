@@ -12,11 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.support import stored
-
-
-def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("u").agg(F.min("v").alias("low"))
+from paddock.llm.support import BROADCAST_IDS, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,15 +23,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("u"),
                                                 F.least("a", "b").alias("v")).distinct())
-    before = None
-    while True:
+    state, before = (edges.count(),), None
+    while state != before:
+        before = state
+        # There are at most two nodes to an edge, so a short list of edges bounds every table here.
+        small = 2 * state[0] <= BROADCAST_IDS
+        send = F.broadcast if small else (lambda df: df)
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = _lowest(both).select("u", F.least("u", "low").alias("low"))
-        edges = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        lowest = _lowest(edges)
-        down = edges.join(lowest, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+        edges = (both.where("v > u").join(send(lowest), "u")
+                 .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
+        lowest = edges.groupBy("u").agg(F.min("v").alias("low"))
+        down = (edges.join(send(lowest), "u").where("v <> low")
+                .select(F.col("v").alias("u"), F.col("low").alias("v")))
         edges = stored(down.unionAll(lowest.select("u", F.col("low").alias("v"))).distinct())
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        before = state
+        state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))

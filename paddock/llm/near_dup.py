@@ -4,16 +4,17 @@ Every text becomes a set of word shingles. Texts with equal sets form a class
 with one representative. A representative's set gives MinHash samples; bands
 of them find candidates, and all samples folded into a parity bitmap (an odd
 sketch) estimate a candidate pair's similarity from the population count of
-the bitmaps' XOR. Pairs that may reach the threshold are confirmed on the full
-sets.
+the bitmaps' XOR. A second bitmap of the whole set bounds it: every shingle
+that only one text has flips one bit, so more differing bits than the threshold
+allows shingles rule a pair out for certain. What is left is confirmed on the
+full sets.
 
 Large groups of near copies meet in the same bands, so comparing all their
 pairs would cost the square of the group's size. The search runs in steps
-instead, and each step only looks at texts that aren't connected yet: first
-each text with the lowest id of each band, then with other members in a mixed
-order, and last every remaining pair of texts in different components that
-shares a band. No link between components is left untested, so components are
-those of all links.
+instead: first each text meets the member of each of its bands that shares
+most bands with others, which connects nearly all copies of a text; then every
+pair of texts that share a band but aren't connected yet is tested. No link
+between components is left out, so components are those of all links.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
-from paddock.llm.support import keep_ids, stored
+from paddock.llm.support import BROADCAST_IDS, keep_ids, sent_if_small, stored
 from paddock.llm.words import hash_words, mix, shingle_hashes, text_chunks
 
 # 32 bands of 5 samples miss a pair of similarity 0.8 three times in a million.
@@ -35,13 +36,16 @@ BANDS = 32
 BAND_ROWS = 5
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
+SET_BITS = 1024
+# Candidates' bitmaps of up to this many rows (some 25 MB) are sent to every task.
+BROADCAST_BITMAPS = 100_000
 # Pairs whose estimated similarity is this far below the threshold are dropped (over four deviations).
 ESTIMATE_SLACK = 0.16
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 FEATURES = ("doc_id long, n_shingles long, set_sum long, set_xor long, "
-            "bands array<long>, sketch array<long>")
+            "bands array<long>, sketch array<long>, set_bits array<long>")
 
 
 def _samples(shingles: np.ndarray) -> np.ndarray:
@@ -55,9 +59,15 @@ def _bands_and_sketches(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Band keys and parity bitmaps (as 64-bit integers) of many texts' samples."""
     marked = mix((np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)) | samples.astype(np.uint64))
     bands = mix(np.bitwise_xor.reduce(marked.reshape(len(samples), BANDS, BAND_ROWS), axis=2))
-    cell = (marked % np.uint64(SKETCH_BITS)).astype(np.int64) + np.arange(len(samples))[:, None] * SKETCH_BITS
-    parity = (np.bincount(cell.ravel(), minlength=len(samples) * SKETCH_BITS) & 1).astype(np.uint8)
-    return bands.view(np.int64), np.packbits(parity).view(np.int64).reshape(len(samples), -1)
+    text = np.arange(len(samples))[:, None]
+    return bands.view(np.int64), parity_bitmaps(marked, text, len(samples), SKETCH_BITS)
+
+
+def parity_bitmaps(values: np.ndarray, text: np.ndarray, texts: int, bits: int) -> np.ndarray:
+    """Per text, a bitmap (as 64-bit integers) in which each of its values flips one bit."""
+    cell = (values % np.uint64(bits)).astype(np.int64) + text * bits
+    parity = (np.bincount(cell.ravel(), minlength=texts * bits) & 1).astype(np.uint8)
+    return np.packbits(parity).view(np.int64).reshape(texts, -1)
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -75,17 +85,19 @@ def _feature_batches(size: int):
                 continue
             n, sums, xors = (np.zeros(batch.num_rows, np.int64) for _ in range(3))
             samples = np.zeros((batch.num_rows, SAMPLES), np.uint32)
+            set_bits = np.zeros((batch.num_rows, SET_BITS // 64), np.int64)
             for i, shingles in enumerate(_sets(batch["text"], size)):
                 n[i] = len(shingles)
                 if n[i]:
                     sums[i] = shingles.sum(dtype=np.uint64).view(np.int64)
                     xors[i] = np.bitwise_xor.reduce(mix(shingles)).view(np.int64)
                     samples[i] = _samples(shingles)
+                    set_bits[i] = parity_bitmaps(shingles, 0, 1, SET_BITS)[0]
             bands, sketches = _bands_and_sketches(samples)
             lists = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n), pa.array(sums), pa.array(xors), lists(bands), lists(sketches)],
-                names=["doc_id", "n_shingles", "set_sum", "set_xor", "bands", "sketch"])
+                [batch["doc_id"], pa.array(n), pa.array(sums), pa.array(xors), lists(bands), lists(sketches),
+                 lists(set_bits)], names=["doc_id", "n_shingles", "set_sum", "set_xor", "bands", "sketch", "set_bits"])
     return run
 
 
@@ -104,21 +116,32 @@ def most_differing_bits(similarity: float) -> int:
     return round(SKETCH_BITS / 2 * (1 - math.exp(-4 * SAMPLES * (1 - similarity) / SKETCH_BITS)))
 
 
-def _differing_bits(a: str, b: str) -> Column:
-    parts = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)]
+def _differing_bits(column: str, bits: int) -> Column:
+    """Bits in which the bitmaps ``column`` of the rows ``a`` and ``b`` differ."""
+    parts = [F.bit_count(F.col(f"a.{column}")[i].bitwiseXOR(F.col(f"b.{column}")[i])) for i in range(bits // 64)]
     return sum(parts[1:], parts[0])
 
 
-def _first_partners(members: DataFrame, order: Column) -> DataFrame:
-    """Each band's member with the lowest ``order``, against the members outside its component."""
-    lead = (members.groupBy("band").agg(F.min(F.struct(order.alias("o"), "doc_id", "component")).alias("lead"))
-            .select("band", F.col("lead.doc_id").alias("b"), F.col("lead.component").alias("b_component")))
-    return (members.join(lead, "band").where("component <> b_component")
-            .select(F.col("doc_id").alias("a"), "b").distinct())
+def _may_link(percent: int) -> Column:
+    """Whether texts ``a`` and ``b`` can reach the threshold, by both bitmaps."""
+    shingles = F.col("a.n_shingles") + F.col("b.n_shingles")
+    return (((100 + percent) * _differing_bits("set_bits", SET_BITS) <= (100 - percent) * shingles)
+            & (_differing_bits("sketch", SKETCH_BITS) <= most_differing_bits(percent / 100 - ESTIMATE_SLACK)))
+
 
+def _best_leads(members: DataFrame, ids: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """For each text, the most similar of its bands' members that share most bands with others."""
+    lead = (members.join(ids, "doc_id").groupBy("band")
+            .agg(F.max(F.struct("crowd", -F.col("doc_id")))["col2"].alias("lead")))
+    pairs = (members.join(lead, "band").select(F.col("doc_id").alias("x"), (-F.col("lead")).alias("y"))
+             .where("x <> y").distinct())
+    return (pairs.join(sketches.alias("a"), F.col("x") == F.col("a.doc_id"))
+            .join(sketches.alias("b"), F.col("y") == F.col("b.doc_id")).where(_may_link(percent))
+            .groupBy("x").agg(F.min(F.struct(_differing_bits("sketch", SKETCH_BITS).alias("bits"), "y"))["y"].alias("y")))
 
-def _remaining_partners(members: DataFrame) -> DataFrame:
-    """Every pair of one band in different components, apart from pairs inside the largest one's texts.
+
+def _remaining_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Every pair of one band in different components that may link.
 
     Members of a band's largest component only meet members outside it, so
     a large connected group costs its size times the few texts beside it.
@@ -126,21 +149,20 @@ def _remaining_partners(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
                                         F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    there = stored(members.join(largest, "band"))
-    outside = there.where("component <> largest").select(
-        "band", F.col("doc_id").alias("a"), F.col("component").alias("a_component"))
-    return (outside.join(there, "band")
-            .where("component <> a_component AND (component = largest OR a < doc_id)")
-            .select("a", F.col("doc_id").alias("b")).distinct())
+    there = stored(members.join(largest, "band").join(sketches, "doc_id"))
+    outside = there.where("component <> largest").alias("a")
+    return (outside.join(there.alias("b"), (F.col("a.band") == F.col("b.band")) & F.expr(
+        "a.component <> b.component AND (b.component = b.largest OR a.doc_id < b.doc_id)") & _may_link(percent))
+            .select(F.col("a.doc_id").alias("x"), F.col("b.doc_id").alias("y")).distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", shared.alias("i"), (F.size("x") + F.size("y") - shared).alias("u"))
-            .where(100 * F.col("i") >= percent * F.col("u")).select("a", "b"))
+    """Pairs whose full sets reach the threshold, as edges ``a, b``."""
+    shared = F.size(F.array_intersect("a.shingles", "b.shingles"))
+    return (pairs.join(sets.alias("a"), F.col("x") == F.col("a.doc_id"))
+            .join(sets.alias("b"), F.col("y") == F.col("b.doc_id"))
+            .select("x", "y", shared.alias("i"), (F.size("a.shingles") + F.size("b.shingles") - shared).alias("u"))
+            .where(100 * F.col("i") >= percent * F.col("u")).select(F.col("x").alias("a"), F.col("y").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -159,40 +181,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = stored(features.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("rep")))
     reps = features.join(classes.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
     bands = reps.select("doc_id", F.explode(F.array_distinct("bands")).alias("band"))
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y")
-    members = stored(bands.join(shared, "band", "left_semi").distinct())
-    ids = stored(members.select("doc_id").distinct())
-    sketches = keep_ids(features.select("doc_id", "sketch"), ids, "doc_id").dropDuplicates(["doc_id"])
-    sketches = stored(sketches)
+    shared = bands.groupBy("band").agg(F.count("*").alias("in_band")).where("in_band > 1")
+    members = stored(bands.join(shared, "band"))
+    ids = stored(members.groupBy("doc_id").agg(F.sum("in_band").alias("crowd")))
+    members = members.drop("in_band")
+    sketches = stored(keep_ids(features.select("doc_id", "n_shingles", "sketch", "set_bits"), ids, "doc_id")
+                      .dropDuplicates(["doc_id"]))
+    sketches = sent_if_small(sketches, BROADCAST_BITMAPS)
     sets = stored(keep_ids(docs.select(F.col("doc_id").cast("long"), "text"), ids, "doc_id")
                   .mapInArrow(_set_batches(shingle_words), "doc_id long, shingles array<long>")
                   .dropDuplicates(["doc_id"]))
 
-    most = most_differing_bits(percent / 100 - ESTIMATE_SLACK)
-    links = tested = None
-    labels = ids.select("doc_id", F.col("doc_id").alias("component"))
-    for step in ("lowest", "mixed", "all"):
-        now = members.join(labels, "doc_id")
-        if step == "all":
-            pairs = _remaining_partners(now)
-        else:
-            pairs = _first_partners(now, F.col("doc_id") if step == "lowest" else F.xxhash64("doc_id", "band"))
-        pairs = (pairs.join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("s")), "a")
-                 .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("t")), "b")
-                 .withColumn("bits", _differing_bits("s", "t")).where(F.col("bits") <= most))
-        if step != "all":  # the most similar partner is enough to get connected
-            pairs = pairs.groupBy("a").agg(F.min(F.struct("bits", "b"))["b"].alias("b"))
-        elif tested is not None:
-            pairs = pairs.select("a", "b").join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs.select("a", "b"))
-        found = stored(_confirmed(pairs, sets, percent))
-        tested = pairs if tested is None else tested.unionAll(pairs)
-        links = found if links is None else links.unionAll(found)
-        joined = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("c"))
-        labels = stored(ids.join(joined, "doc_id", "left")
-                        .select("doc_id", F.coalesce("c", "doc_id").alias("component")))
-
-    by_class = classes.join(labels.withColumnRenamed("doc_id", "rep"), "rep", "left").select(
+    def components(links: DataFrame) -> DataFrame:
+        joined = connected_components(links).withColumnRenamed("node", "doc_id")
+        return stored(ids.join(joined, "doc_id", "left").select(
+            "doc_id", F.coalesce("component", "doc_id").alias("component")))
+
+    links = stored(_confirmed(_best_leads(members, sent_if_small(ids, BROADCAST_IDS), sketches, percent), sets, percent))
+    labels = sent_if_small(components(links), BROADCAST_IDS)
+    links = links.unionAll(_confirmed(_remaining_pairs(members.join(labels, "doc_id"), sketches, percent), sets, percent))
+    labels = components(links)
+
+    by_class = classes.join(labels.select(F.col("doc_id").alias("rep"), "component"), "rep", "left").select(
         *same_set, F.coalesce("component", "rep").alias("component_id"))
     return (features.select("doc_id", *same_set).join(by_class, same_set, "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
