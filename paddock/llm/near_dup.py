@@ -70,44 +70,43 @@ def parity_bitmaps(values: np.ndarray, text: np.ndarray, texts: int, bits: int)
     return np.packbits(parity).view(np.int64).reshape(texts, -1)
 
 
-def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """Each text's sorted distinct shingle hashes."""
-    for first, last, data, starts in text_chunks(column):
-        hashes, at = shingle_hashes(hash_words(data, starts, lower=True), size)
-        for i in range(last - first):
-            yield np.unique(hashes[at[i]:at[i + 1]])
+def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids of a few MB of texts at a time, and each text's sorted distinct shingle hashes."""
+    for batch in batches:
+        for first, last, data, starts in text_chunks(batch["text"]):
+            hashes, at = shingle_hashes(hash_words(data, starts, lower=True), size)
+            yield batch["doc_id"][first:last], [np.unique(hashes[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), values.shape[1]).cast(pa.list_(pa.int64()))
 
 
 def _feature_batches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            n, sums, xors = (np.zeros(batch.num_rows, np.int64) for _ in range(3))
-            samples = np.zeros((batch.num_rows, SAMPLES), np.uint32)
-            set_bits = np.zeros((batch.num_rows, SET_BITS // 64), np.int64)
-            for i, shingles in enumerate(_sets(batch["text"], size)):
-                n[i] = len(shingles)
-                if n[i]:
+        for ids, sets in _sets(batches, size):
+            sums, xors = np.zeros((2, len(sets)), np.int64)
+            samples = np.zeros((len(sets), SAMPLES), np.uint32)
+            set_bits = np.zeros((len(sets), SET_BITS // 64), np.int64)
+            for i, shingles in enumerate(sets):
+                if len(shingles):
                     sums[i] = shingles.sum(dtype=np.uint64).view(np.int64)
                     xors[i] = np.bitwise_xor.reduce(mix(shingles)).view(np.int64)
                     samples[i] = _samples(shingles)
                     set_bits[i] = parity_bitmaps(shingles, 0, 1, SET_BITS)[0]
             bands, sketches = _bands_and_sketches(samples)
-            lists = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n), pa.array(sums), pa.array(xors), lists(bands), lists(sketches),
-                 lists(set_bits)], names=["doc_id", "n_shingles", "set_sum", "set_xor", "bands", "sketch", "set_bits"])
+                [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(sums), pa.array(xors),
+                 _lists(bands), _lists(sketches), _lists(set_bits)],
+                names=["doc_id", "n_shingles", "set_sum", "set_xor", "bands", "sketch", "set_bits"])
     return run
 
 
 def _set_batches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                sets = [s.view(np.int64) for s in _sets(batch["text"], size)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))],
-                                                 names=["doc_id", "shingles"])
+        for ids, sets in _sets(batches, size):
+            yield pa.RecordBatch.from_arrays([ids, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                                             names=["doc_id", "shingles"])
     return run
 
 
