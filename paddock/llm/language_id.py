@@ -190,15 +190,16 @@ def _predict_batches(network: ByteNetwork):
     return run
 
 
-def fit_network(docs: DataFrame, training: Column, seed: int = 0) -> ByteNetwork:
+def fit_network(docs: DataFrame, training: Column, seed: int = 0) -> ByteNetwork | None:
     """Train on about SAMPLE_PER_LANGUAGE documents of each language that meet ``training``.
 
     Two windows from repeatable random places of each sampled text are used.
+    Without any labelled text there is no network.
     """
     labelled = docs.where(training & F.col("lang").isNotNull() & (F.length("text") > 0))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled document to learn languages from")
+        return None
     shares = F.create_map(*[F.lit(x) for k, n in sorted(counts.items()) for x in (k, SAMPLE_PER_LANGUAGE / n)])
     room = F.greatest(F.length("text") - WINDOW_BYTES, F.lit(1))
     piece = lambda k: F.substring("text", (uniform("doc_id", seed=seed + k) * room).cast("int") + 1, F.lit(WINDOW_BYTES))
@@ -219,10 +220,12 @@ def identify_languages(docs: DataFrame, training: Column) -> DataFrame:
 
     The network learns from ``lang`` of the documents that meet ``training``;
     predictions use the text alone. ``lang_pred`` is a learned language, or
-    ``und`` with score 0 where the text is null or has no letter; ``score`` is
-    the document's mean probability of that language. Other columns are
-    ignored.
+    ``und`` with score 0 where the text is null or has no letter, or where no
+    document is labelled; ``score`` is the document's mean probability of that
+    language. Other columns are ignored.
     """
     network = fit_network(docs, training)
+    if network is None:
+        return docs.select(F.col("doc_id").cast("long"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _predict_batches(network), "doc_id long, lang_pred string, score double")

@@ -50,6 +50,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
                 "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 BARRIERS = frozenset("ul ol dl table div article section main body".split())
+# Elements nested deeper than this count as siblings; their text stays.
+MAX_DEPTH = 100
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -142,7 +144,7 @@ def parse_blocks(page: str) -> Block:
             for other in IMPLIED_ENDS.get(tag, ()):
                 close(other, BARRIERS)
             flush()
-            if tag not in VOID_TAGS:
+            if tag not in VOID_TAGS and len(stack) < MAX_DEPTH:
                 block = Block(tag)
                 stack[-1].children.append(block)
                 stack.append(block)
