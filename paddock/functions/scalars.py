@@ -18,7 +18,7 @@ UNKNOWN_MARGIN = 999.0
 # A wide-off-rail distance of -9 means the distance was not measured.
 WIDE_OFF_RAIL_SENTINEL = -9
 # A decimal number after trimming spaces: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Two final word characters (letters, digits, underscore) after whitespace.
 CLASS_SUFFIX_PATTERN = r"(?U)\s([\p{L}\p{Nd}_]{2})\z"
 
@@ -65,7 +65,9 @@ def race_date(ts: str | Column = "RaceStartTime") -> Column:
 
 
 def time_of_day(ts: str | Column = "RaceStartTime") -> Column:
-    return F.date_format(col(ts), "HH:mm")
+    """Hour and minute as text, read without any zone shift."""
+    two = lambda part: F.lpad(part(col(ts)).cast("string"), 2, "0")
+    return F.concat(two(F.hour), F.lit(":"), two(F.minute))
 
 
 def age_in_weeks(birth: str | Column, on: str | Column) -> Column:

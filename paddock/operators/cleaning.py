@@ -89,18 +89,19 @@ def fill_constant(df: DataFrame, column: str, value: str) -> DataFrame:
 
 def finish_position_repair(df: DataFrame, column: str = "FinishPosition",
                            codes: list[str] | None = None,
-                           position: str = "position", dnf: str = "DNF") -> DataFrame:
+                           position: str = "position", dnf: str = "DNF",
+                           fit: Column | None = None) -> DataFrame:
     """Flag non-finishers, parse places and fill missing ones past the worst place.
 
-    The fill value is the table's largest place plus one: a scalar subquery
-    (partial maxima per task, one value at the end) that Spark evaluates once
-    and inlines as a constant.
+    The fill value is the table's largest place plus one, or that of the rows
+    that meet ``fit``: a scalar subquery (partial maxima per task, one value at
+    the end) that Spark evaluates once and inlines as a constant.
     """
     codes = S.NON_FINISH_CODES if codes is None else codes
     raw = S.blank_to_null(column)
     listed = F.when(~raw.isin(*codes), raw)
     parsed = df.withColumns({dnf: listed.isNull(), "_pos": S.parse_number(listed)})
-    fill = parsed.agg(F.max("_pos") + 1).scalar()
+    fill = (parsed if fit is None else parsed.filter(fit)).agg(F.max("_pos") + 1).scalar()
     return parsed.withColumn(position, F.coalesce(F.col("_pos"), fill)).drop("_pos")
 
 

@@ -102,7 +102,7 @@ def find_hot_keys(df: DataFrame, entities: list[str], hot_rows: int | None = Non
             t = df.schema[r["entity"]].dataType
             hk.keys.append(int(r["key"]) if isinstance(t, T.IntegralType) else r["key"])
     for hk in found.values():
-        if len(hk.keys) > MAX_HOT_KEYS:
+        if len(hk.keys) + hk.null_hot > MAX_HOT_KEYS:
             hk.keys, hk.every = [], True
     return found
 

@@ -204,8 +204,8 @@ def drop_post_race_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def clean_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The cleaning step on the results after the history start date."""
-    return C.clean_entries(C.after_date(read_race_entries(spark, sf_dir), HISTORY_START))
+    """The cleaning step on all results."""
+    return C.clean_entries(read_race_entries(spark, sf_dir))
 
 
 def period_label(ts: str = "RaceStartTime"):

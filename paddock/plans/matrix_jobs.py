@@ -8,8 +8,8 @@ Two presets share every operator:
   share one history, the model trains on the later period and scores the
   earlier one, the outcome flags DNF and WideOffDummy stay, and only the
   history columns are imputed, each period with its own means.
-* ``leak_free`` fits the factors, the levels and the imputation means on
-  rows before the split date only, excludes same-start rows from
+* ``leak_free`` fits the factors, the levels, the place fill and the means
+  on rows before the split date only, excludes same-start rows from
   histories, gives rows without an entity id no history, drops the outcome
   flags and ids, trains on the earlier period and scores the later one,
   and imputes every feature with training means (0 where there is none).
@@ -21,7 +21,7 @@ matrices and the imputation means are computed from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import scalars as S
@@ -31,7 +31,7 @@ from paddock.operators.factors import MixedFactorsModel, fit_mixed_factors, infe
 from paddock.operators.history import find_hot_keys, trailing_stats
 from paddock.plans.form_jobs import ENTITY_ORDER, N_PREVIOUS
 from paddock.plans.periods import EARLIER_AFTER, EARLIER_BEFORE, HISTORY_START, LATER_FROM
-from paddock.session import table_dir
+from paddock.session import source_table_dir
 from paddock.sources.tables import read_race_entries, write_parquet
 
 # The 22 columns the mixed factors summarise, most of them race outcomes.
@@ -53,19 +53,29 @@ IDS = ["RaceID", "HorseID", "DamID", "SireID", "JockeyID", "TrainerID"]
 LABEL = "BeatenMargin"
 
 
-def repair_outcomes(df: DataFrame) -> DataFrame:
-    """Cleaned rows with the handicap default, finish flags and numbers, and the rail split."""
+def repair_outcomes(df: DataFrame, fit: Column | None = None) -> DataFrame:
+    """Cleaned rows with the handicap default, finish flags and numbers, and the rail split.
+
+    The fill for missing places is taken from the rows that meet ``fit``.
+    """
     out = C.fill_constant(df, "HandicapType", "None")
-    out = C.finish_position_repair(out)
+    out = C.finish_position_repair(out, fit=fit)
     out = out.withColumn("FinishPosition", F.col("position"))
     out = C.wide_off_rail_indicator(out)
     return out.withColumns({c: F.col(c).cast("string") for c in ["FrontShoes", "HindShoes"]})
 
 
-def prepared_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Retained rows, cleaned and repaired, NaN read as missing; checkpointed."""
-    raw = C.after_date(read_race_entries(spark, sf_dir), HISTORY_START)
-    return C.nan_to_null(repair_outcomes(C.clean_entries(raw))).checkpoint()
+def before_split():
+    return S.race_date("RaceStartTime") < F.lit(LATER_FROM)
+
+
+def prepared_entries(spark: SparkSession, sf_dir: str, preset: str = "faithful",
+                     since: str | None = HISTORY_START) -> DataFrame:
+    """Rows after ``since`` (all without it), cleaned and repaired, NaN read as missing; checkpointed."""
+    raw = read_race_entries(spark, sf_dir)
+    raw = C.after_date(raw, since) if since else raw
+    fit = None if preset == "faithful" else before_split()
+    return C.nan_to_null(repair_outcomes(C.clean_entries(raw), fit)).checkpoint()
 
 
 def fit_factors(df: DataFrame) -> MixedFactorsModel:
@@ -84,11 +94,11 @@ def factor_histories(df: DataFrame, ties: str = "rows", null_entity: str = "shar
     return out
 
 
-def features_with_histories(spark: SparkSession, sf_dir: str, preset: str = "faithful") -> DataFrame:
+def features_with_histories(spark: SparkSession, sf_dir: str, preset: str = "faithful",
+                            since: str | None = HISTORY_START) -> DataFrame:
     """Every prepared row with its five factor coordinates and fifty history columns."""
-    prepared = prepared_entries(spark, sf_dir)
-    fit_rows = prepared if preset == "faithful" else prepared.filter(
-        S.race_date("RaceStartTime") < F.lit(LATER_FROM))
+    prepared = prepared_entries(spark, sf_dir, preset, since)
+    fit_rows = prepared if preset == "faithful" else prepared.filter(before_split())
     model = fit_factors(fit_rows)
     coords = model.transform(prepared)
     ties, nulls = ("rows", "shared") if preset == "faithful" else ("exclude", "none")
@@ -96,8 +106,8 @@ def features_with_histories(spark: SparkSession, sf_dir: str, preset: str = "fai
 
 
 def factor_form_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The fifty factor-history features of every retained row."""
-    out = features_with_histories(spark, sf_dir)
+    """The fifty factor-history features of every results row."""
+    out = features_with_histories(spark, sf_dir, since=None)
     return out.select("RaceID", "HorseID", "RaceStartTime", *HISTORY_COLUMNS)
 
 
@@ -141,11 +151,8 @@ def model_matrices(spark: SparkSession, sf_dir: str, preset: str = "faithful",
         means = train.agg(F.struct(*[F.avg(c).alias(c) for c in features])).scalar()
         fill = {c: F.coalesce(F.col(c), means[c], F.lit(0.0)) for c in features}
         train, test = train.withColumns(fill), test.withColumns(fill)
-    base = out_dir or table_dir(spark, f"model_matrices_{preset}")
-    train_path, test_path = f"{base}/train", f"{base}/test"
-    write_parquet(train, train_path)
-    write_parquet(test, test_path)
-    return train_path, test_path
+    base = out_dir or source_table_dir(spark, f"model_matrices_{preset}", sf_dir)
+    return write_parquet(train, f"{base}/train"), write_parquet(test, f"{base}/test")
 
 
 def _both(spark: SparkSession, paths: tuple[str, str]) -> DataFrame:
@@ -166,11 +173,15 @@ def leak_free_model_matrices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 ONE_HOT_COLUMNS = ["HandicapType", "RacingSubType", "StartType", "Surface", "StartingLine",
                    "NoFrontCover", "FrontShoes", "HindShoes", "CourseIndicator", "SexRestriction",
-                   "AgeRestriction", "RaceGroup", "GoingAbbrev", "FoalingCountry"]
+                   "AgeRestriction", "RaceGroup", "GoingAbbrev", "FoalingCountry", "Disqualified",
+                   "prefix", "suffix"]
 
 
 def one_hot_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every results row with each categorical column replaced by one 0/1 column per level."""
-    df = read_race_entries(spark, sf_dir)
-    layout = fit_one_hot(df, ONE_HOT_COLUMNS)
-    return layout.apply(df.select("RaceID", "HorseID", *ONE_HOT_COLUMNS), ONE_HOT_COLUMNS)
+    """Every results row with each categorical column replaced by one 0/1 column per level.
+
+    The class restriction enters by its parsed prefix and suffix; every other
+    column stays as it is.
+    """
+    df = C.class_restriction_parts(read_race_entries(spark, sf_dir))
+    return fit_one_hot(df, ONE_HOT_COLUMNS).apply(df, ONE_HOT_COLUMNS)

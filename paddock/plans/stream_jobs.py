@@ -22,18 +22,14 @@ returns the table it maintains, read as a batch.
 
 from __future__ import annotations
 
-import hashlib
-import sys
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.functions import scalars as S
 from paddock.operators.history import trailing_stats
 from paddock.operators.records import CARD_COLUMNS, CORRECTED_FIELDS
-from paddock.operators import history
-from paddock.session import code_fingerprint, table_dir
-from paddock.streaming import tables as streaming_tables
+from paddock.session import source_table_dir
 from paddock.sources.tables import RACE_ENTRY_COLUMNS
 from paddock.streaming.tables import (current_rows, delivery_glob, file_stream, read_versions,
                                       run_available, write_version)
@@ -43,22 +39,30 @@ WATERMARK_DELAY = "2 days"
 COUNT_WINDOW = "1 day"
 
 
+# Raise it only when a change makes stored state unreadable: the streams then start over.
+STATE_VERSION = 2
+
+
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
-    """The folder of one job over one source and one version of this code."""
-    code = code_fingerprint(sys.modules[__name__], streaming_tables, history)
-    digest = hashlib.sha256(f"{source}|{code}".encode()).hexdigest()[:12]
-    return table_dir(spark, f"{job}-{digest}")
+    """The folder of one job over one source."""
+    return source_table_dir(spark, f"{job}_v{STATE_VERSION}", source)
 
 
-def row_digest(columns: list[str]):
-    """SHA-256 of a row's full content; equal rows (NaN and null included) hash equally."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+def row_digest(df: DataFrame):
+    """SHA-256 of a row's full content, times to the microsecond.
+
+    Equal rows hash equally: NaN and null included, and a negative zero like zero.
+    """
+    content = [(F.col(f.name) + F.lit(0.0)).alias(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType))
+               else F.col(f.name) for f in df.schema.fields]
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    return F.sha2(F.to_json(F.struct(*content), {"timestampNTZFormat": exact, "timestampFormat": exact}), 256)
 
 
 def ingest_distinct(spark: SparkSession, pattern: str, home: str, max_files: int | None = None) -> str:
     stream = file_stream(spark, pattern, max_files)
     columns = stream.columns
-    distinct = (stream.withColumn("_row", row_digest(columns)).dropDuplicates(["_row"])
+    distinct = (stream.withColumn("_row", row_digest(stream)).dropDuplicates(["_row"])
                       .select(*columns))
     out = f"{home}/results"
     run_available(distinct.writeStream.format("parquet").outputMode("append").option("path", out),

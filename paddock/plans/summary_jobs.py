@@ -67,8 +67,8 @@ SELECT RaceID, horse_a, horse_b, abs_diff, abs_diff[1] + abs_diff[2] + abs_diff[
 
 def _embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     emb = read_table(spark, sf_dir, "embeddings")
-    size = F.lit(EMBEDDING_GROUP_SIZE)
-    group = ((F.col("vec_id") - F.pmod(F.col("vec_id"), size)) / size).cast("long")
+    size = EMBEDDING_GROUP_SIZE
+    group = F.expr(f"(vec_id - pmod(vec_id, {size})) div {size}")  # whole numbers: exact for any id
     return emb.select(group.alias("group_id"), "vec_id",
                       F.col("embedding").cast("array<double>").alias("embedding"))
 

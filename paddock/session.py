@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -65,14 +68,24 @@ def table_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), "tables", name)
 
 
-def code_fingerprint(*modules) -> str:
-    """A short digest of the given modules' source files.
-
-    Stream state, saved models and training checkpoints live in folders keyed
-    by it, so a changed job never resumes from state written by older code.
-    """
-    digest = hashlib.sha256()
-    for m in modules:
-        with open(m.__file__, "rb") as f:
-            digest.update(f.read())
-    return digest.hexdigest()[:12]
+def source_table_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The location of an output table made from the tables at ``source``; each source has its own."""
+    digest = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    return table_dir(spark, f"{name}-{digest}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, for clusters where it isn't installed."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package)
+    if os.path.isfile(root):  # imported from a zip file
+        spark.sparkContext.addPyFile(root)
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="paddock-package-"), "paddock.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    z.write(path, os.path.relpath(path, root))
+    spark.sparkContext.addPyFile(archive)

@@ -1,11 +1,12 @@
-"""Table locations, expected schemas, validated reads and atomic writes."""
+"""Table locations, expected schemas, validated reads and versioned writes."""
 
 from __future__ import annotations
 
-import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The columns of a results file, in delivery order, with their Spark types.
@@ -68,29 +69,33 @@ def read_race_entries(spark: SparkSession, base: str, validate: bool = True) ->
     return check_schema(df, RACE_ENTRY_FIELDS, OPTIONAL_ENTRY_COLUMNS) if validate else df
 
 
+def _publish(df: DataFrame, path: str, write) -> str:
+    """Write ``df`` as a new version below ``path``, then name it the current one."""
+    spark = df.sparkSession
+    folder = f"{path}/version-{uuid.uuid4().hex[:12]}"
+    write(folder)
+    (spark.createDataFrame([(time.time_ns(), folder)], "published_at long, folder string")
+          .coalesce(1).write.mode("append").parquet(f"{path}/published"))
+    return folder
+
+
+def published(spark: SparkSession, path: str) -> str:
+    """The folder of the current version of the table at ``path``."""
+    return spark.read.parquet(f"{path}/published").agg(F.max_by("folder", "published_at")).first()[0]
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Replace the table at ``path``.
+    """Replace the table at ``path``; returns the new version's folder.
 
-    Spark's overwrite first deletes the old files and the commit protocol
-    only publishes the new ones when every task has finished, so a failed
-    job leaves no partial table.
+    Every run writes to a folder of its own and publishes it last, so a failed
+    job leaves the old table in place, and whoever still reads an older
+    version isn't disturbed. Old versions are kept until someone removes them.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    return _publish(df, path, writer.parquet)
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write a CSV folder with a header row and NA for missing values."""
-    (df.write.mode("overwrite")
-       .option("header", True).option("nullValue", "NA").option("emptyValue", "")
-       .csv(path))
-    return path
-
-
-def staged_path(path: str) -> str:
-    """A sibling folder name for writing a table before it replaces ``path``."""
-    parent, leaf = os.path.split(path.rstrip("/"))
-    return os.path.join(parent, f".{leaf}.staging-{uuid.uuid4().hex[:8]}")
+    """Replace a CSV table (header row, NA for missing values) in the same way as a Parquet one."""
+    writer = df.write.option("header", True).option("nullValue", "NA").option("emptyValue", "")
+    return _publish(df, path, writer.csv)

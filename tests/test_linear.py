@@ -68,3 +68,13 @@ def test_mean_squared_error_skips_unknown_rows(spark):
     df = spark.createDataFrame([(1.0, 2.0), (3.0, None), (None, 1.0), (0.0, 0.0)], "y double, p double")
     r = mean_squared_error(df, "y", "p").first()
     assert r.rows == 2 and abs(r.mse - 0.5) < 1e-12
+
+
+def test_iterative_fit_gives_the_smallest_norm_too(spark):
+    # Made-up rows: the second feature is twice the first, the third is constant.
+    rows = [(float(i), 2.0 * i, 3.0, 3.0 + 5.0 * i) for i in range(10)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, y double")
+    x = np.array([[1, *r[:3]] for r in rows])
+    expected = np.linalg.lstsq(x, np.array([r[3] for r in rows]), rcond=None)[0]
+    model = fit_least_squares_iterative(df, ["a", "b", "c"], "y")
+    np.testing.assert_allclose([model.intercept, *model.coefficients], expected, atol=1e-6)

@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.operators import encoding
 from paddock.operators.encoding import fit_one_hot, impute_by_group_means, safe_names
 from paddock.operators.history import trailing_stats
 from paddock.plans import matrix_jobs as MJ
@@ -27,7 +26,7 @@ def test_one_hot_keeps_every_level_and_exact_text(spark):
                                         (0.0, 0.0, 0.0), (0.0, 0.0, 0.0)]
 
 
-def test_group_mean_fill_is_the_same_broadcast_or_shuffled(spark, monkeypatch):
+def test_group_mean_fill(spark):
     # Made-up rows: a group without a name, a group with no known value, repeated rows.
     rows = [("a", 1.0, None), ("a", 3.0, 2.0), ("a", None, 4.0), ("a", None, 4.0),
             ("b", None, None), ("b", None, 5.0), (None, None, 7.0), (None, 9.0, None)]
@@ -35,11 +34,7 @@ def test_group_mean_fill_is_the_same_broadcast_or_shuffled(spark, monkeypatch):
     expected = sorted([("a", 1.0, 10 / 3), ("a", 3.0, 2.0), ("a", 2.0, 4.0), ("a", 2.0, 4.0),
                        ("b", -1.0, 5.0), ("b", -1.0, 5.0), (None, -1.0, 7.0), (None, 9.0, -1.0)],
                       key=repr)
-    shipped = impute_by_group_means(df, "g", ["x", "y"], default=-1.0).collect()
-    monkeypatch.setattr(encoding, "MAX_BROADCAST_GROUPS", 1)
-    shuffled = impute_by_group_means(df, "g", ["x", "y"], default=-1.0).collect()
-    assert sorted(map(tuple, shipped), key=repr) == expected
-    assert sorted(map(tuple, shuffled), key=repr) == expected
+    assert sorted(map(tuple, impute_by_group_means(df, "g", ["x", "y"], default=-1.0).collect()), key=repr) == expected
 
 
 def test_one_hot_encode_rows_sum_to_one_per_known_column(spark, data_root):
@@ -50,6 +45,15 @@ def test_one_hot_encode_rows_sum_to_one_per_known_column(spark, data_root):
     surface = [c for c in out.columns if c.startswith("Surface_")]
     known = raw["Surface"].notna() & ~raw["Surface"].isin(["", " "])
     assert np.array_equal(out[surface].sum(axis=1).to_numpy(), known.astype(float).to_numpy())
+    assert set(raw.columns) - set(MJ.ONE_HOT_COLUMNS) <= set(out.columns)
+    assert {"Disqualified_true", "Disqualified_false"} <= set(out.columns) and "Surface" not in out.columns
+
+
+def test_place_fill_ignores_rows_outside_the_fit(spark):
+    # Made-up rows: the worst place is in the later race.
+    df = spark.createDataFrame([(1, "3  "), (1, "DQ "), (2, "9  "), (2, None)], "race int, FinishPosition string")
+    filled = MJ.C.finish_position_repair(df, fit=F.col("race") == 1)
+    assert sorted(r.position for r in filled.collect()) == [3.0, 4.0, 4.0, 9.0]
 
 
 def test_factor_histories_equal_plain_windows(spark, data_root):

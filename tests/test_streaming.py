@@ -63,7 +63,7 @@ def test_day_counts_cover_every_distinct_amendment(spark, data_root, tmp_path):
                                         SJ.amendment_watermark_counts)
     got = out.toPandas()
     _, rows = duck(folder, "SELECT COUNT(DISTINCT AmendmentID) FROM result_amendments")
-    assert 0 < got["amendments"].sum() <= rows[0][0]
+    assert 0.5 * rows[0][0] < got["amendments"].sum() <= rows[0][0]
     assert (got["window_end"] - got["window_start"] == pd.Timedelta(days=1)).all()
 
 
@@ -76,3 +76,11 @@ def test_incremental_form_equals_one_batch_computation(spark, data_root, tmp_pat
         WINDOW w AS (PARTITION BY HorseID ORDER BY RaceStartTime, RaceID, margin ASC NULLS LAST
                      ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)""")
     assert as_bag(map(tuple, out.collect())) == as_bag(expected)
+
+
+def test_rows_a_microsecond_apart_are_different_and_zeros_are_equal(spark):
+    # Made-up rows.
+    df = spark.sql("""SELECT timestamp_ntz'2020-01-01 10:00:00.000001' AS t, 0.0D AS v
+                      UNION ALL SELECT timestamp_ntz'2020-01-01 10:00:00.000002', 0.0D
+                      UNION ALL SELECT timestamp_ntz'2020-01-01 10:00:00.000002', -0.0D""")
+    assert df.select(SJ.row_digest(df)).distinct().count() == 2
