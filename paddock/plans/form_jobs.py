@@ -323,10 +323,11 @@ def fill_with_mean(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, F.coalesce(F.col(column), df.agg(F.avg(column)).scalar()))
 
 
-def form_forecast(df: DataFrame, period_from: dt.date = LATER_FROM) -> DataFrame:
-    """Win chance from the horse's last four margins, for races from ``period_from``."""
+def form_forecast(df: DataFrame, between: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Win chance from the horse's last four margins, for the later period or strictly ``between`` two dates."""
     hist = repaired_history(df.select("RaceID", "HorseID", "RaceStartTime", "BeatenMargin"))
-    scored = C.from_date(horse_margin_form(hist), period_from)
+    form = horse_margin_form(hist)
+    scored = C.between_dates(form, *between) if between else C.from_date(form, LATER_FROM)
     scored = fill_with_mean(scored, "form")
     return (win_probability(scored, "form")
             .select("RaceID", "HorseID", "BeatenMargin", "winprobability"))
@@ -367,19 +368,24 @@ def _winners(df: DataFrame) -> DataFrame:
     return staged.withColumn("_won", F.coalesce(F.col("BeatenMargin") == F.col("_best"), F.lit(False)))
 
 
-def forecast_log_loss(forecast: DataFrame) -> DataFrame:
-    """Mean negative log of the probability a forecast gave each race's sole winner.
+def sole_winner_chances(forecast: DataFrame) -> DataFrame:
+    """The probability ``p`` that a forecast gave each race's sole winner.
 
     ``forecast`` has ``RaceID``, ``BeatenMargin`` and ``winprobability``. Races
-    with a dead heat for first, or with a runner left unscored, are not counted.
+    with a dead heat for first, or with a runner left unscored, are left out.
     """
     races = (_winners(forecast)
              .groupBy("RaceID")
              .agg(F.max("_pnull").alias("pnull"),
                   F.sum(F.col("_won").cast("int")).alias("winners"),
                   F.max(F.when(F.col("_won"), F.col("winprobability"))).alias("p")))
-    counted = races.filter((F.col("pnull") == 0) & (F.col("winners") == 1))
-    return counted.agg(F.count(F.lit(1)).alias("races"), F.avg(-F.log(F.col("p"))).alias("log_loss"))
+    return races.filter((F.col("pnull") == 0) & (F.col("winners") == 1)).select("RaceID", "p")
+
+
+def forecast_log_loss(forecast: DataFrame) -> DataFrame:
+    """Number of races with a sole winner, and the mean negative log of that winner's probability."""
+    return sole_winner_chances(forecast).agg(
+        F.count(F.lit(1)).alias("races"), F.avg(-F.log(F.col("p"))).alias("log_loss"))
 
 
 def form_forecast_log_loss(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import paddock
+from compare import duck
 from paddock.functions import scalars as S
 from paddock.operators import cleaning as C
 from paddock.plans import records_jobs as RJ
@@ -62,6 +63,14 @@ def test_clean_entries_values(spark, data_root):
         assert r.HorseAge is None or r.min_age <= r.HorseAge <= r.max_age
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_results_are_numbered_by_start(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    got = [(r.position, r.RaceStartTime) for r in RJ.start_ordered_entries(spark, folder).collect()]
+    _, expected = duck(folder, RJ.START_ORDERED_ENTRIES_SQL)
+    assert sorted(got) == sorted((r[0], r[3]) for r in expected)
+
+
 SCRIPT = """
 import sys
 from paddock.operators.training import train_network
