@@ -1,8 +1,8 @@
 """Language identification by a bidirectional gated recurrent network over bytes.
 
-The network reads two bytes a step in both directions, labels every step with
-a probability for each language, and a document's probabilities are the means
-over all its steps. A text is read whole, in windows whose states start at
+The network reads a text's bytes in both directions, labels every byte with a
+probability for each language, and a document's probabilities are the means
+over all its bytes. A text is read whole, in windows whose states start at
 zero, so many windows advance together as one array. Training is by
 backpropagation through time in NumPy on a bounded sample of labelled
 documents, read from the table by a repeatable hash; prediction runs on every
@@ -22,9 +22,7 @@ from pyspark.sql import functions as F
 from paddock.llm.support import uniform
 
 HIDDEN = 8
-STEP_BYTES = 2
-WINDOW_STEPS = 48
-WINDOW_BYTES = STEP_BYTES * WINDOW_STEPS
+WINDOW_BYTES = 64
 # Windows that advance together; bounds a task's memory for long texts.
 WINDOWS_AT_ONCE = 2048
 # About so many labelled documents of each language train the network.
@@ -56,22 +54,17 @@ class ByteNetwork:
         self.weights = {"out": normal(2 * HIDDEN, len(languages), scale=0.3),
                         "bias": np.zeros(len(languages), np.float32)}
         for side in ("forward", "backward"):
-            self.weights[f"{side}_bytes"] = normal(STEP_BYTES, 256, 3 * HIDDEN, scale=0.4)
+            self.weights[f"{side}_bytes"] = normal(256, 3 * HIDDEN, scale=0.5)
             self.weights[f"{side}_state"] = normal(HIDDEN, 3 * HIDDEN, scale=0.4)
 
-    def _step_table(self, side: str) -> np.ndarray:
-        """Gate inputs for every pair of bytes."""
-        first, second = self.weights[f"{side}_bytes"]
-        return (first[:, None] + second[None]).reshape(65536, -1)
-
-    def _states(self, side: str, codes: np.ndarray, table: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """States after each step, for windows as columns of ``codes``."""
-        state_weights = self.weights[f"{side}_state"]
+    def _states(self, side: str, codes: np.ndarray, trace: list | None = None) -> np.ndarray:
+        """States after each byte, for windows as columns of ``codes``."""
+        byte_weights, state_weights = self.weights[f"{side}_bytes"], self.weights[f"{side}_state"]
         steps = range(len(codes)) if side == "forward" else range(len(codes) - 1, -1, -1)
         out = np.empty((*codes.shape, HIDDEN), np.float32)
         h = np.zeros((codes.shape[1], HIDDEN), np.float32)
         for t in steps:
-            given, own = table[codes[t]], h @ state_weights
+            given, own = byte_weights[codes[t]], h @ state_weights
             gates = _squash(given[:, :2 * HIDDEN] + own[:, :2 * HIDDEN])
             open_ = gates * 0.5 + 0.5
             update, reset = open_[:, :HIDDEN], open_[:, HIDDEN:]
@@ -87,14 +80,14 @@ class ByteNetwork:
         scores = np.exp(scores - scores.max(axis=-1, keepdims=True))
         return scores / scores.sum(axis=-1, keepdims=True)
 
-    def label_steps(self, codes: np.ndarray, tables: dict[str, np.ndarray]) -> np.ndarray:
-        """Language probabilities of every step."""
-        return self._probabilities(*(self._states(s, codes, tables[s]) for s in ("forward", "backward")))
+    def label_bytes(self, codes: np.ndarray) -> np.ndarray:
+        """Language probabilities of every byte."""
+        return self._probabilities(self._states("forward", codes), self._states("backward", codes))
 
     def gradients(self, codes: np.ndarray, language: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-        """Mean loss over all steps of labelled windows, and its gradients by backpropagation through time."""
+        """Mean loss over all bytes of labelled windows, and its gradients by backpropagation through time."""
         traces = {"forward": [], "backward": []}
-        states = {s: self._states(s, codes, self._step_table(s), traces[s]) for s in traces}
+        states = {s: self._states(s, codes, traces[s]) for s in traces}
         p = self._probabilities(states["forward"], states["backward"])
         windows = np.arange(len(language))
         loss = -np.log(p[:, windows, language] + 1e-9).mean()
@@ -119,9 +112,7 @@ class ByteNetwork:
                 d_h = d_h * update + d_own @ u.T
             grads[f"{side}_state"] = d_u
             d_bytes = np.zeros_like(self.weights[f"{side}_bytes"])
-            rows = d_given.reshape(-1, 3 * HIDDEN)
-            np.add.at(d_bytes[0], codes.ravel() >> 8, rows)
-            np.add.at(d_bytes[1], codes.ravel() & 255, rows)
+            np.add.at(d_bytes, codes.ravel(), d_given.reshape(-1, 3 * HIDDEN))
             grads[f"{side}_bytes"] = d_bytes
         return float(loss), grads
 
@@ -141,21 +132,20 @@ class ByteNetwork:
 
 
 def window_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts as byte pairs by step and window, the text of each window, and its steps that hold text."""
+    """Texts as bytes by place and window, the text of each window, and how many of its bytes hold text."""
     counts = np.array([-(-len(t) // WINDOW_BYTES) for t in texts], np.int64)
     padded = b"".join(t.ljust(n * WINDOW_BYTES, b" ") for t, n in zip(texts, counts.tolist(), strict=True))
-    codes = np.frombuffer(padded, ">u2").reshape(-1, WINDOW_STEPS).T.astype(np.int64)
+    codes = np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(-1, WINDOW_BYTES).T)
     text = np.repeat(np.arange(len(texts)), counts)
     within = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
     left = np.array([len(t) for t in texts], np.int64)[text] - within * WINDOW_BYTES
-    return codes, text, np.minimum(-(-left // STEP_BYTES), WINDOW_STEPS)
+    return codes, text, np.minimum(left, WINDOW_BYTES)
 
 
 def _predict_batches(network: ByteNetwork):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letter = regex.compile(r"\p{L}").search
-        tables = {s: network._step_table(s) for s in ("forward", "backward")}
-        steps = np.arange(WINDOW_STEPS)[:, None]
+        places = np.arange(WINDOW_BYTES)[:, None]
         for batch in batches:
             sums = np.zeros((batch.num_rows, len(network.languages)))
             totals = np.zeros(batch.num_rows)
@@ -165,8 +155,8 @@ def _predict_batches(network: ByteNetwork):
                 text = np.array(rows)[text]
                 for i in range(0, len(text), WINDOWS_AT_ONCE):
                     part = slice(i, i + WINDOWS_AT_ONCE)
-                    p = network.label_steps(codes[:, part], tables)
-                    np.add.at(sums, text[part], np.einsum("twl,tw->wl", p, (steps < filled[part]).astype(np.float32)))
+                    p = network.label_bytes(codes[:, part])
+                    np.add.at(sums, text[part], np.einsum("bwl,bw->wl", p, (places < filled[part]).astype(np.float32)))
                 np.add.at(totals, text, filled)
 
             rows, texts, size = [], [], 0
