@@ -87,21 +87,32 @@ def fill_constant(df: DataFrame, column: str, value: str) -> DataFrame:
     return df.withColumn(column, F.coalesce(S.blank_to_null(column), F.lit(value)))
 
 
+def _listed_place(column: str, codes: list[str] | None = None) -> Column:
+    """A place as text; null for non-finishers and blanks."""
+    raw = S.blank_to_null(column)
+    return F.when(~raw.isin(*(S.NON_FINISH_CODES if codes is None else codes)), raw)
+
+
+def place_after_worst(df: DataFrame, column: str = "FinishPosition") -> float | None:
+    """One past the table's largest place; null if it has none."""
+    return df.agg(F.max(S.parse_number(_listed_place(column))) + 1).first()[0]
+
+
 def finish_position_repair(df: DataFrame, column: str = "FinishPosition",
                            codes: list[str] | None = None,
                            position: str = "position", dnf: str = "DNF",
-                           fit: Column | None = None) -> DataFrame:
+                           fit: Column | None = None, fill: Column | None = None) -> DataFrame:
     """Flag non-finishers, parse places and fill missing ones past the worst place.
 
-    The fill value is the table's largest place plus one, or that of the rows
-    that meet ``fit``: a scalar subquery (partial maxima per task, one value at
-    the end) that Spark evaluates once and inlines as a constant.
+    The fill value is ``fill`` if given, else the table's largest place plus
+    one, or that of the rows that meet ``fit``: a scalar subquery (partial
+    maxima per task, one value at the end) that Spark evaluates once and
+    inlines as a constant.
     """
-    codes = S.NON_FINISH_CODES if codes is None else codes
-    raw = S.blank_to_null(column)
-    listed = F.when(~raw.isin(*codes), raw)
+    listed = _listed_place(column, codes)
     parsed = df.withColumns({dnf: listed.isNull(), "_pos": S.parse_number(listed)})
-    fill = (parsed if fit is None else parsed.filter(fit)).agg(F.max("_pos") + 1).scalar()
+    if fill is None:
+        fill = (parsed if fit is None else parsed.filter(fit)).agg(F.max("_pos") + 1).scalar()
     return parsed.withColumn(position, F.coalesce(F.col("_pos"), fill)).drop("_pos")
 
 

@@ -323,13 +323,16 @@ def fill_with_mean(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, F.coalesce(F.col(column), df.agg(F.avg(column)).scalar()))
 
 
-def form_forecast(df: DataFrame, between: tuple[dt.date, dt.date] | None = None) -> DataFrame:
-    """Win chance from the horse's last four margins, for the later period or strictly ``between`` two dates."""
+def period_form(df: DataFrame, between: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Form of the later period's runners, or of those strictly ``between`` two dates; missing form is the mean."""
     hist = repaired_history(df.select("RaceID", "HorseID", "RaceStartTime", "BeatenMargin"))
     form = horse_margin_form(hist)
-    scored = C.between_dates(form, *between) if between else C.from_date(form, LATER_FROM)
-    scored = fill_with_mean(scored, "form")
-    return (win_probability(scored, "form")
+    return fill_with_mean(C.between_dates(form, *between) if between else C.from_date(form, LATER_FROM), "form")
+
+
+def form_forecast(df: DataFrame, between: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Win chance from the horse's last four margins, for the later period or strictly ``between`` two dates."""
+    return (win_probability(period_form(df, between), "form")
             .select("RaceID", "HorseID", "BeatenMargin", "winprobability"))
 
 

@@ -53,13 +53,13 @@ IDS = ["RaceID", "HorseID", "DamID", "SireID", "JockeyID", "TrainerID"]
 LABEL = "BeatenMargin"
 
 
-def repair_outcomes(df: DataFrame, fit: Column | None = None) -> DataFrame:
+def repair_outcomes(df: DataFrame, fit: Column | None = None, fill: Column | None = None) -> DataFrame:
     """Cleaned rows with the handicap default, finish flags and numbers, and the rail split.
 
-    The fill for missing places is taken from the rows that meet ``fit``.
+    Missing places become ``fill``, by default one past the worst of the rows that meet ``fit``.
     """
     out = C.fill_constant(df, "HandicapType", "None")
-    out = C.finish_position_repair(out, fit=fit)
+    out = C.finish_position_repair(out, fit=fit, fill=fill)
     out = out.withColumn("FinishPosition", F.col("position"))
     out = C.wide_off_rail_indicator(out)
     return out.withColumns({c: F.col(c).cast("string") for c in ["FrontShoes", "HindShoes"]})
@@ -111,7 +111,7 @@ def factor_form_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select("RaceID", "HorseID", "RaceStartTime", *HISTORY_COLUMNS)
 
 
-def _encodable(df: DataFrame, preset: str) -> DataFrame:
+def encodable(df: DataFrame, preset: str) -> DataFrame:
     """Tag periods, then drop outcomes, admin columns, dates, times and the raw factors.
 
     ``_part`` is ``train``, ``test`` or null (neither period); ``_fit`` marks
@@ -130,15 +130,19 @@ def _encodable(df: DataFrame, preset: str) -> DataFrame:
     return out
 
 
+def category_columns(df: DataFrame) -> list[str]:
+    """The text and yes/no columns that are encoded by level."""
+    return [f.name for f in df.schema.fields
+            if f.dataType.typeName() in ("string", "boolean") and f.name not in (*IDS, "_part", "_fit")]
+
+
 def model_matrices(spark: SparkSession, sf_dir: str, preset: str = "faithful",
                    out_dir: str | None = None) -> tuple[str, str]:
     """Write the training and test matrices as Parquet; return their paths."""
     if preset not in ("faithful", "leak_free"):
         raise ValueError("preset must be 'faithful' or 'leak_free'")
-    full = _encodable(features_with_histories(spark, sf_dir, preset), preset)
-    categorical = [f.name for f in full.schema.fields
-                   if f.dataType.typeName() in ("string", "boolean")
-                   and f.name not in (*IDS, "_part", "_fit")]
+    full = encodable(features_with_histories(spark, sf_dir, preset), preset)
+    categorical = category_columns(full)
     layout = fit_one_hot(full if preset == "faithful" else full.filter(F.col("_fit")), categorical)
     encoded = layout.apply(full, categorical, missing_as_null=(preset == "faithful"))
     train = encoded.filter(F.col("_part") == "train").drop("_part", "_fit")
