@@ -171,8 +171,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     set), ``component_id`` (lowest doc_id that links reach, itself included)
     and ``kept`` (it is that document). Letters A-Z count as lower case. A
     text shorter than a shingle has one shingle, its whole word sequence. Null
-    and empty texts have none and stay alone. Rows that repeat a doc_id share
-    its component; other columns are ignored.
+    and empty texts have none and stay alone. Equal rows get equal results. A
+    doc_id should stand for one text: where it repeats with another, only one
+    of the texts is sure to be linked. Other columns are ignored.
     """
     features = stored(docs.select(F.col("doc_id").cast("long"), "text")
                       .mapInArrow(_feature_batches(shingle_words), FEATURES))
