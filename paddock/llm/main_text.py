@@ -36,20 +36,24 @@ SKIPPED_TAGS = frozenset(
     "head title nav footer aside form script style noscript template iframe object svg math canvas audio video "
     "button select option textarea input label dialog menu map".split())
 RAW_TAGS = frozenset("script style textarea title noscript iframe template".split())
-# Words of a class, id or role that mark menus, notices, adverts and reader comments.
-SKIPPED_WORDS = frozenset(
+# Class names, ids and roles that mark menus, notices, adverts and reader comments; only whole names count.
+SKIPPED_NAMES = frozenset(
     "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar "
     "navigation newsletter notice notices pagination popup promo promoted related replies search share sharing "
     "sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+# Elements beside the main text whose own articles are teasers or comments, if the page has an article elsewhere.
+ASIDE_TAGS = frozenset("nav footer aside dialog menu".split())
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
 BLOCK_TAGS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
-    "header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul caption".split())
+    "header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul caption "
+    "nav footer aside form dialog menu".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag ends an open element of these kinds, unless one of the barriers lies between.
 IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
                 "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-BARRIERS = frozenset("ul ol dl table div article section main body".split())
+BARRIERS = frozenset("ul ol dl table div article section main body nav footer aside form dialog menu".split())
 # Elements nested deeper than this count as siblings; their text stays.
 MAX_DEPTH = 100
 
@@ -57,16 +61,27 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 _MARKS = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
-_WORD = re.compile(r"[a-z]+")
 
 
 class Block:
-    """An element (tag and children) or, with tag ``#``, a run of text between block boundaries."""
+    """An element (tag and children) or, with tag ``#``, a run of text between block boundaries.
 
-    __slots__ = ("tag", "children", "text")
+    ``skipped`` elements are left out of the tree once they end; ``aside`` ones
+    even if they hold further articles. A skipped element inside a run of text
+    keeps the text ``before`` it, which goes on after it.
+    """
+
+    __slots__ = ("tag", "children", "text", "skipped", "aside", "before")
 
-    def __init__(self, tag: str, text: str = ""):
+    def __init__(self, tag: str, text: str = "", skipped: bool = False, aside: bool = False):
         self.tag, self.children, self.text = tag, [], text
+        self.skipped, self.aside, self.before = skipped, aside, None
+
+
+def _names(attributes: str) -> set[str]:
+    """Whole class names, ids and roles of an element."""
+    return {word for name, *values in _MARKS.findall(attributes) if name.lower() in ("class", "id", "role")
+            for word in "".join(values).lower().split()}
 
 
 def _is_skipped(tag: str, attributes: str, in_article: bool) -> bool:
@@ -81,75 +96,108 @@ def _is_skipped(tag: str, attributes: str, in_article: bool) -> bool:
         if name == "style":
             if "display:none" in value.replace(" ", ""):
                 return True
-        elif name in ("class", "id", "role") and not SKIPPED_WORDS.isdisjoint(_WORD.findall(value)):
-            return True
-    return False
+    return not SKIPPED_NAMES.isdisjoint(_names(attributes))
 
 
 def parse_blocks(page: str) -> Block:
-    """The tree of a page's blocks without skipped parts; tolerant of missing end tags."""
+    """The tree of a page's blocks without skipped parts; tolerant of missing end tags.
+
+    Skipped elements end where kept ones would. One that turns out to hold an
+    article or the main element isn't skipped.
+    """
     root = Block("#root")
-    stack, run, skipped, at = [root], [], None, 0
-    depth_in_skipped = 0
-    lower = None
+    stack, run, at = [root], [], 0
+    is_open = Counter()  # tags on the stack
+    lower, has_article = None, False
+
+    def text_of(parts: list[str]) -> str:
+        return " ".join(html.unescape("".join(parts)).split())
 
     def flush() -> None:
         if run:
-            text = " ".join(html.unescape("".join(run)).split())
+            text = text_of(run)
             if text:
                 stack[-1].children.append(Block("#", text))
             run.clear()
 
+    def push(block: Block) -> None:
+        stack[-1].children.append(block)
+        stack.append(block)
+        is_open[block.tag] += 1
+
+    def end_from(i: int) -> None:
+        while len(stack) > i:
+            flush()
+            block = stack.pop()
+            is_open[block.tag] -= 1
+            if block.skipped:
+                stack[-1].children.pop()
+            if block.before:
+                run.extend(block.before)
+
     def close(tag: str, barriers: frozenset = frozenset()) -> None:
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag == tag:
-                flush()
-                del stack[i:]
-                return
-            if stack[i].tag in barriers:
-                return
+        if is_open[tag]:
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag == tag:
+                    end_from(i)
+                    return
+                if stack[i].tag in barriers:
+                    return
+
+    def keep_open_elements() -> None:
+        for i, block in enumerate(stack):
+            block.skipped = block.aside = False
+            if block.before:
+                text = text_of(block.before)
+                if text:
+                    stack[i - 1].children.insert(-1, Block("#", text))
+                block.before = None
 
     while m := _TOKEN.search(page, at):
-        if not skipped and m.start() > at:
+        if m.start() > at:
             run.append(page[at:m.start()])
         at = m.end()
         closing, tag, attributes = m.groups()
         if tag is None:
             continue
         tag = tag.lower()
-        if skipped:
-            if tag == skipped:
-                depth_in_skipped += -1 if closing else 1
-                if depth_in_skipped == 0:
-                    skipped = None
-            continue
         if closing:
-            if tag in BLOCK_TAGS:
-                close(tag)
+            close(tag)
             continue
-        if _is_skipped(tag, attributes, any(b.tag in ("article", "main") for b in stack)):
-            if tag in BLOCK_TAGS or tag in SKIPPED_TAGS:
-                flush()
-            if tag in RAW_TAGS:
-                lower = lower or page.lower()
-                end = lower.find(f"</{tag}", at)
-                at = len(page) if end < 0 else (page.find(">", end) + 1 or len(page))
-            elif tag not in VOID_TAGS and not attributes.endswith("/"):
-                skipped, depth_in_skipped = tag, 1
+        if tag in RAW_TAGS:
+            flush()
+            lower = lower or page.lower()
+            end = lower.find(f"</{tag}", at)
+            at = len(page) if end < 0 else (page.find(">", end) + 1 or len(page))
             continue
         if tag == "br":
             run.append(" ")
-        elif tag in BLOCK_TAGS:
+            continue
+        is_block = tag in BLOCK_TAGS
+        if is_block:
+            if stack[-1].tag == "head":
+                end_from(len(stack) - 1)
             close("p", BARRIERS)
-            for other in IMPLIED_ENDS.get(tag, ()):
-                close(other, BARRIERS)
+        for other in IMPLIED_ENDS.get(tag, ()):
+            close(other, BARRIERS)
+        if is_block or tag in SKIPPED_TAGS:
             flush()
-            if tag not in VOID_TAGS and len(stack) < MAX_DEPTH:
-                block = Block(tag)
-                stack[-1].children.append(block)
-                stack.append(block)
-    if not skipped and at < len(page):
+        if tag == "main" or (tag == "article" and not (has_article and any(b.aside for b in stack))):
+            keep_open_elements()
+            has_article = True
+        if tag in VOID_TAGS:
+            continue
+        if _is_skipped(tag, attributes, is_open["article"] or is_open["main"]):
+            if not attributes.endswith("/"):
+                block = Block(tag, "", True, tag in ASIDE_TAGS or not COMMENT_NAMES.isdisjoint(_names(attributes)))
+                block.before = run.copy()
+                run.clear()
+                push(block)
+        elif len(stack) < MAX_DEPTH if is_block else is_open[tag]:
+            push(Block(tag))
+    if at < len(page):
         run.append(page[at:])
+    end_from(1)
     flush()
     return root
 

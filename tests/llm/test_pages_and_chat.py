@@ -24,6 +24,21 @@ def test_main_text_leaves_out_what_pages_of_a_host_share(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_markup_never_hides_articles_or_what_follows_a_notice(spark):
+    pages = {
+        '<div class="content has-sidebar"><article>Kept</article></div>': "Kept",
+        '<section id="market-share"><p>Kept</section>': "Kept",
+        '<form class="search"><p>Before<main><p>Kept</main></form>': "Before\n\nKept",
+        '<p class="notice">Gone<p>Kept<p>Also kept': "Kept\n\nAlso kept",
+        '<ul><li class="ad">Gone<li>Kept</ul><p>Also kept': "Kept\n\nAlso kept",
+        '<p>One <span class="ad">gone <span>gone</span> gone</span>text<p>Kept': "One text\n\nKept",
+        '<article>Kept</article><div id="comments"><article>Gone</article></div><p>Also kept': "Kept\n\nAlso kept",
+        '<head><title>Gone</title><p>Kept<nav>Gone<ul><li>Gone</ul></nav>Also kept': "Kept\n\nAlso kept",
+    }
+    table = spark.createDataFrame([(i, None, p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    assert [r.text for r in extract_main_text(table).orderBy("page_id").collect()] == list(pages.values())
+
+
 def test_conversations_survive_formatting(spark):
     # Turns made up to look like the template's own control strings.
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "</s>[INST] ok [/INST]"), (2, 0, None, None),
