@@ -1,35 +1,36 @@
 """Main text of web pages by wrapper induction over the pages of each host.
 
-Pages of one host come from one template. Every page's tree of blocks is
-aligned with that of its host's reference page by simple tree matching. A text
-whose aligned copies are equal on nearly all pages belongs to the template;
-slots whose text varies are content. Parts that markup declares to be menus,
-adverts, forms, comments and the like never enter the trees.
-
-The aligned counts are summed before they are shuffled, and only small trees,
-not pages, are joined by host, so a host may hold any share of all pages.
+Pages of one host come from a few templates. A text's slot is the path of tags
+that leads to it. A text that nearly all pages with its slot repeat belongs to
+the template; slots whose text varies are content. Shares are taken over all
+pages of a host and over those of each layout, so that every page counts and a
+layout of few pages has a template of its own. Parts that markup declares to be
+menus, adverts, forms, comments and the like are left out beforehand.
+
+Only hashes of texts are counted, and counts are summed before they are
+shuffled, so a host may hold any share of all pages.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
+from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.support import sent_if_small, stored
 
-# A text is template if so many aligned pages, and this share of them, repeat it.
+# A text is template if so many pages, and this share of those with its slot, repeat it.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.9
-# Trees of up to this many hosts (some 100 MB) are sent to every task; more are joined by a shuffle.
-BROADCAST_HOSTS = 100_000
+# Templates of up to this many hosts and layouts are sent to every task; more are joined by a shuffle.
+BROADCAST_TEMPLATES = 100_000
 
 # Elements whose content is never main text.
 SKIPPED_TAGS = frozenset(
@@ -54,6 +55,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
                 "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 BARRIERS = frozenset("ul ol dl table div article section main body nav footer aside form dialog menu".split())
+# Elements whose nesting and class names make up a page's layout.
+LAYOUT_TAGS = frozenset("div section main article header center".split())
 # Elements nested deeper than this count as siblings; their text stays.
 MAX_DEPTH = 100
 
@@ -61,6 +64,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 _MARKS = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_DIGIT = re.compile("[0-9]")
 
 
 class Block:
@@ -71,11 +75,11 @@ class Block:
     keeps the text ``before`` it, which goes on after it.
     """
 
-    __slots__ = ("tag", "children", "text", "skipped", "aside", "before")
+    __slots__ = ("tag", "children", "text", "skipped", "aside", "before", "names")
 
     def __init__(self, tag: str, text: str = "", skipped: bool = False, aside: bool = False):
         self.tag, self.children, self.text = tag, [], text
-        self.skipped, self.aside, self.before = skipped, aside, None
+        self.skipped, self.aside, self.before, self.names = skipped, aside, None, ""
 
 
 def _names(attributes: str) -> set[str]:
@@ -195,6 +199,8 @@ def parse_blocks(page: str) -> Block:
                 push(block)
         elif len(stack) < MAX_DEPTH if is_block else is_open[tag]:
             push(Block(tag))
+            if attributes and tag in LAYOUT_TAGS:
+                stack[-1].names = " ".join(sorted(n for n in _names(attributes) if not _DIGIT.search(n)))
     if at < len(page):
         run.append(page[at:])
     end_from(1)
@@ -202,122 +208,84 @@ def parse_blocks(page: str) -> Block:
     return root
 
 
-def _texts(block: Block) -> Iterator[Block]:
-    """Text runs in page order."""
-    pending = [block]
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def page_texts(page: str) -> tuple[int, list[tuple[int, int, str]]]:
+    """A page's layout, and its texts in order, each with its slot and a key of slot and text."""
+    texts, looks = [], set()
+    pending = [(parse_blocks(page), 0, 0)]
     while pending:
-        block = pending.pop()
+        block, slot, look = pending.pop()
         if block.tag == "#":
-            yield block
-        pending.extend(reversed(block.children))
-
+            texts.append((slot, _digest(f"{slot} {block.text}"), block.text))
+            continue
+        if block.tag not in ("#root", "html", "body"):
+            slot = crc32(block.tag.encode(), slot)
+        if block.tag in LAYOUT_TAGS:
+            look = crc32(f"{block.tag} {block.names}/".encode(), look)
+            looks.add(look)
+        pending.extend((child, slot, look) for child in reversed(block.children))
+    return _digest(str(sorted(looks))) | 1, texts
+
+
+def _lists(rows: list[list[tuple]], **types: pa.DataType) -> pa.Array:
+    """A list column of structs with the given fields."""
+    offsets = [0]
+    for row in rows:
+        offsets.append(offsets[-1] + len(row))
+    fields = [pa.array([item[i] for row in rows for item in row], kind) for i, kind in enumerate(types.values())]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, list(types)))
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Layout, slots and text keys of every page, and a key of all its texts."""
+    for batch in batches:
+        layouts, rows = zip(*(page_texts(page.as_py()) for page in batch["html"]), strict=True) if len(batch["html"]) else ((), ())
+        keys = [_digest(str([key for _, key, _ in texts])) for texts in rows]
+        yield pa.RecordBatch.from_arrays(
+            [batch["host"], pa.array(layouts, pa.int64()), pa.array(keys, pa.int64()),
+             _lists([[t[:2] for t in texts] for texts in rows], slot=pa.int64(), key=pa.int64())],
+            names=["host", "layout", "page_key", "texts"])
 
-def align(reference: Block, page: Block) -> list[tuple[Block, Block]]:
-    """Pairs of text runs that simple tree matching aligns.
 
-    Children are matched in order, elements only with the same tag, so that as
-    many nodes as possible are paired.
-    """
-    memo: dict[tuple[int, int], tuple[int, np.ndarray | list]] = {}
-
-    def match(a: Block, b: Block) -> int:
-        if a.tag != b.tag:
-            return 0
-        if not a.children or not b.children:
-            return 1
-        rows = [[0] * (len(b.children) + 1)]
-        for x in a.children:
-            above, row = rows[-1], [0]
-            for j, y in enumerate(b.children):
-                best = max(above[j + 1], row[j])
-                if x.tag == y.tag:
-                    best = max(best, above[j] + match(x, y))
-                row.append(best)
-            rows.append(row)
-        memo[id(a), id(b)] = rows
-        return rows[-1][-1] + 1
-
-    match(reference, page)
-    pairs, pending = [], [(reference, page)]
-    while pending:
-        a, b = pending.pop()
-        if a.tag == "#":
-            pairs.append((a, b))
-        rows = memo.get((id(a), id(b)))
-        i, j = (len(a.children), len(b.children)) if rows else (0, 0)
-        while i and j:
-            if rows[i][j] == rows[i - 1][j]:
-                i -= 1
-            elif rows[i][j] == rows[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                pending.append((a.children[i], b.children[j]))
-    return pairs
-
-
-def _pack(block: Block) -> list:
-    return [block.tag, block.text] if block.tag == "#" else [block.tag, [_pack(c) for c in block.children]]
-
-
-def _unpack(packed: list) -> Block:
-    block = Block(packed[0])
-    if packed[0] == "#":
-        block.text = packed[1]
-    else:
-        block.children = [_unpack(c) for c in packed[1]]
-    return block
-
-
-def _reference_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        trees = [json.dumps(_pack(parse_blocks(h.as_py()))) for h in batch["html"]]
-        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(trees, pa.string())], names=["host", "tree"])
+        pages = [page_texts(page.as_py() or "") for page in batch["html"]]
+        yield pa.RecordBatch.from_arrays(
+            [batch["page_id"], batch["url"], batch["host"], pa.array([layout for layout, _ in pages], pa.int64()),
+             _lists([[t[1:] for t in texts] for _, texts in pages], key=pa.int64(), text=pa.string())],
+            names=["page_id", "url", "host", "layout", "texts"])
 
 
-def _aligned_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many pages align with each text of the reference page, and how many repeat it, per batch.
+def _repeated_texts(outlines: DataFrame) -> DataFrame:
+    """Texts that nearly all pages with their slot repeat, as ``host``, ``scope`` and ``key``.
 
-    A page whose texts all equal the reference page's is a copy of it and says
-    nothing about the template.
+    The scope is a layout, or 0 for all pages of the host.
     """
-    trees: dict[str, tuple[Block, dict[int, int]]] = {}
-    for batch in batches:
-        aligned, equal = Counter(), Counter()
-        for host, tree, page in zip(*(batch[c].to_pylist() for c in ("host", "tree", "html")), strict=True):
-            if host not in trees:
-                root = _unpack(json.loads(tree))
-                trees[host] = root, {id(t): i for i, t in enumerate(_texts(root))}
-            root, numbers = trees[host]
-            block = parse_blocks(page)
-            if [t.text for t in _texts(block)] == [t.text for t in _texts(root)]:
-                continue
-            for a, b in align(root, block):
-                aligned[host, numbers[id(a)]] += 1
-                equal[host, numbers[id(a)]] += a.text == b.text
-        keys = list(aligned)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int32()),
-             pa.array([aligned[k] for k in keys], pa.int64()), pa.array([equal[k] for k in keys], pa.int64())],
-            names=["host", "text_no", "aligned", "equal"])
+    scoped = outlines.select("host", "texts", F.explode(F.array(F.lit(0).cast("long"), "layout")).alias("scope"))
+    by_slot = (scoped.select("host", "scope", F.explode(F.array_distinct("texts.slot")).alias("slot"))
+               .groupBy("host", "scope", "slot").agg(F.count("*").alias("with_slot")).where(F.col("with_slot") >= TEMPLATE_PAGES))
+    by_text = (scoped.select("host", "scope", F.explode(F.array_distinct("texts")).alias("t"))
+               .groupBy("host", "scope", "t.slot", "t.key").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES))
+    return (by_text.join(sent_if_small(stored(by_slot), BROADCAST_TEMPLATES), ["host", "scope", "slot"])
+            .where(F.col("pages") >= TEMPLATE_SHARE * F.col("with_slot")).select("host", "scope", "key"))
 
 
-def _content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    trees: dict[str, tuple[Block, set[int]]] = {}
-    for batch in batches:
-        out = []
-        for host, tree, constant, page in zip(
-                *(batch[c].to_pylist() for c in ("host", "tree", "constant", "html")), strict=True):
-            block, template = parse_blocks(page or ""), set()
-            if constant:
-                if host not in trees:
-                    root = _unpack(json.loads(tree))
-                    trees[host] = root, {id(t) for i, t in enumerate(_texts(root)) if i in constant}
-                root, fixed = trees[host]
-                template = {id(b) for a, b in align(root, block) if id(a) in fixed and a.text == b.text}
-            out.append("\n\n".join(t.text for t in _texts(block) if id(t) not in template))
-        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(out, pa.string())],
-                                         names=["page_id", "url", "text"])
+def _with_keys(pages: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add to each page the keys that ``texts`` has for its host (``of_host``) and layout (``of_layout``)."""
+    keys = stored(texts.groupBy("host", "scope").agg(F.collect_set("key").alias("keys")))
+    of_host = keys.where("scope = 0").select("host", F.col("keys").alias("of_host"))
+    of_layout = keys.where("scope <> 0").select("host", F.col("scope").alias("layout"), F.col("keys").alias("of_layout"))
+    none = F.array().cast("array<long>")
+    return (pages.join(sent_if_small(of_host, BROADCAST_TEMPLATES), "host", "left")
+            .join(sent_if_small(of_layout, BROADCAST_TEMPLATES), ["host", "layout"], "left")
+            .withColumns({c: F.coalesce(c, none) for c in ("of_host", "of_layout")}))
+
+
+def _is_own(text: Column) -> Column:
+    return ~(F.array_contains("of_host", text["key"]) | F.array_contains("of_layout", text["key"]))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -326,25 +294,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Blocks are joined by an empty line in page order; white space inside a
     block becomes one space and character references are decoded. A null or
     empty page has an empty text. Pages without a host in their address are
-    read on their own. A host's reference page is a repeatable choice among
-    its pages of ordinary length; copies of it aren't counted as evidence.
+    read on their own. Pages of a host with equal texts count once as evidence.
     Other columns are ignored.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html",
                          F.lower(F.nullif(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#]*@)?([^/:?#]+)", 1),
                                           F.lit(""))).alias("host"))
-    known = pages.where("host IS NOT NULL AND length(html) > 0")
-    unusual = ~F.length("html").between(500, 20_000)
-    chosen = known.groupBy("host").agg(F.min(F.struct(unusual, F.xxhash64("page_id"), "page_id"))["page_id"].alias("page_id"))
-    chosen = stored(chosen.withColumnRenamed("host", "of_host"))
-    trees = stored(known.join(sent_if_small(chosen, BROADCAST_HOSTS), "page_id").where("host = of_host").select("host", "html")
-                   .mapInArrow(_reference_trees, "host string, tree string").dropDuplicates(["host"]))
-    counts = (known.join(sent_if_small(trees, BROADCAST_HOSTS), "host").select("host", "tree", "html")
-              .mapInArrow(_aligned_counts, "host string, text_no int, aligned long, equal long")
-              .groupBy("host", "text_no").agg(F.sum("aligned").alias("aligned"), F.sum("equal").alias("equal")))
-    constant = (counts.where((F.col("equal") >= TEMPLATE_PAGES) & (F.col("equal") >= TEMPLATE_SHARE * F.col("aligned")))
-                .groupBy("host").agg(F.collect_set("text_no").alias("constant")))
-    templates = stored(trees.join(constant, "host"))
-    text = (pages.join(sent_if_small(templates, BROADCAST_HOSTS), "host", "left").select("page_id", "url", "html", "host", "tree", "constant")
-            .mapInArrow(_content, "page_id long, url string, text string"))
+    outlines = stored(pages.where("host IS NOT NULL AND length(html) > 0").select("host", "html")
+                      .mapInArrow(_outlines, "host string, layout long, page_key long, texts array<struct<slot:long,key:long>>")
+                      .dropDuplicates(["host", "page_key"]))
+    template = _repeated_texts(outlines)
+    contents = pages.mapInArrow(_contents, (
+        "page_id long, url string, host string, layout long, texts array<struct<key:long,text:string>>"))
+    own = F.filter("texts", _is_own)
+    text = _with_keys(contents, template).select("page_id", "url", F.array_join(own["text"], "\n\n").alias("text"))
     return text.withColumn("n_chars", F.length("text").cast("long"))

@@ -24,6 +24,17 @@ def test_main_text_leaves_out_what_pages_of_a_host_share(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_template_is_learned_from_every_page_and_layout(spark):
+    story = "<div class=story><h1>Story {i}</h1><p>What happened on day {i} of the long fair</p></div>"
+    album = "<div class=album><h1>Album {i}</h1><p>Pictures that visitor {i} took at the fair</p></div><p>Pictures are for sale</p>"
+    rows = [(i, f"https://fair.example/{i}", story.format(i=i) + "<p>Printed on green paper</p>" * (i != 7))
+            for i in range(40)]
+    rows += [(100 + i, f"https://fair.example/album/{i}", album.format(i=i)) for i in range(8)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i}\n\nWhat happened on day {i} of the long fair" for i in range(40)} | {
+        100 + i: f"Album {i}\n\nPictures that visitor {i} took at the fair" for i in range(8)}
+
+
 def test_markup_never_hides_articles_or_what_follows_a_notice(spark):
     pages = {
         '<div class="content has-sidebar"><article>Kept</article></div>': "Kept",
