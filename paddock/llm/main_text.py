@@ -4,7 +4,9 @@ Pages of one host come from a few templates. A text's slot is the path of tags
 that leads to it. A text that nearly all pages with its slot repeat belongs to
 the template; slots whose text varies are content. Shares are taken over all
 pages of a host and over those of each layout, so that every page counts and a
-layout of few pages has a template of its own. Parts that markup declares to be
+layout of few pages has a template of its own. Near copies of one article repeat
+its text as well, so a text is template only if different articles stand beside
+it. Parts that markup declares to be
 menus, adverts, forms, comments and the like are left out beforehand.
 
 Only hashes of texts are counted, and counts are summed before they are
@@ -20,15 +22,19 @@ from collections.abc import Iterator
 from hashlib import blake2b
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.support import sent_if_small, stored
+from paddock.llm.words import hash_words, shingle_hashes, text_chunks
 
-# A text is template if so many pages, and this share of those with its slot, repeat it.
+# A text is template if so many different articles, and this share of the pages with its slot, have it.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.9
+# What sets a page apart is an article if it is most of the page's text or has so many words.
+ARTICLE_WORDS = 50
 # Templates of up to this many hosts and layouts are sent to every task; more are joined by a shuffle.
 BROADCAST_TEMPLATES = 100_000
 
@@ -239,14 +245,26 @@ def _lists(rows: list[list[tuple]], **types: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, list(types)))
 
 
+def _measured(rows: list[list[tuple[int, int, str]]]) -> list[list[tuple]]:
+    """Slot, key, length, number of words and lowest hash of three words in a row of each text."""
+    words, wording = [], []
+    for _, _, data, starts in text_chunks(pa.array([text for row in rows for _, _, text in row], pa.string())):
+        found = hash_words(data, starts, lower=True)
+        shingles, first = shingle_hashes(found, 3)
+        words += np.diff(found.first).tolist()
+        wording += (np.minimum.reduceat(shingles, first[:-1]) >> np.uint64(1)).tolist()
+    measures = zip(words, wording, strict=True)
+    return [[(slot, key, len(text), *next(measures)) for slot, key, text in row] for row in rows]
+
+
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Layout, slots and text keys of every page, and a key of all its texts."""
+    """Layout and measures of the texts of every page, and a key of all its texts."""
     for batch in batches:
         layouts, rows = zip(*(page_texts(page.as_py()) for page in batch["html"]), strict=True) if len(batch["html"]) else ((), ())
         keys = [_digest(str([key for _, key, _ in texts])) for texts in rows]
         yield pa.RecordBatch.from_arrays(
             [batch["host"], pa.array(layouts, pa.int64()), pa.array(keys, pa.int64()),
-             _lists([[t[:2] for t in texts] for texts in rows], slot=pa.int64(), key=pa.int64())],
+             _lists(_measured(rows), slot=pa.int64(), key=pa.int64(), chars=pa.int64(), words=pa.int64(), wording=pa.int64())],
             names=["host", "layout", "page_key", "texts"])
 
 
@@ -267,7 +285,8 @@ def _repeated_texts(outlines: DataFrame) -> DataFrame:
     scoped = outlines.select("host", "texts", F.explode(F.array(F.lit(0).cast("long"), "layout")).alias("scope"))
     by_slot = (scoped.select("host", "scope", F.explode(F.array_distinct("texts.slot")).alias("slot"))
                .groupBy("host", "scope", "slot").agg(F.count("*").alias("with_slot")).where(F.col("with_slot") >= TEMPLATE_PAGES))
-    by_text = (scoped.select("host", "scope", F.explode(F.array_distinct("texts")).alias("t"))
+    by_text = (scoped.select("host", "scope", F.explode(F.array_distinct(F.transform(
+        "texts", lambda t: F.struct(t["slot"], t["key"])))).alias("t"))
                .groupBy("host", "scope", "t.slot", "t.key").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES))
     return (by_text.join(sent_if_small(stored(by_slot), BROADCAST_TEMPLATES), ["host", "scope", "slot"])
             .where(F.col("pages") >= TEMPLATE_SHARE * F.col("with_slot")).select("host", "scope", "key"))
@@ -288,22 +307,56 @@ def _is_own(text: Column) -> Column:
     return ~(F.array_contains("of_host", text["key"]) | F.array_contains("of_layout", text["key"]))
 
 
+def _beside_different_articles(outlines: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Those of the ``repeated`` texts that stand on pages of enough different articles.
+
+    An article is what a page has besides repeated texts. It is known by its
+    longest text, and by its second longest, so that an edit of one of them
+    doesn't make another article. A smaller part, beside which an article may be
+    among the repeated texts, must be long enough and differ in its wording
+    from page to page; a time stamp, counter or edited paragraph doesn't.
+    """
+    total = lambda texts, field: F.aggregate(texts[field], F.lit(0).cast("long"), lambda a, b: a + b)
+    held = lambda scope, keys: F.transform(F.array_intersect("texts.key", keys), lambda k: F.struct(
+        scope.cast("long").alias("scope"), k.alias("key")))
+    pages = _with_keys(outlines, repeated).where("size(of_host) + size(of_layout) > 0").withColumn(
+        "own", F.filter("texts", _is_own))
+    longest = F.sort_array(F.transform("own", lambda t: F.struct(t["chars"], t["key"])), asc=False)
+    pages = pages.select(
+        "host", F.concat(held(F.lit(0), "of_host"), held(F.col("layout"), "of_layout")).alias("held"),
+        (2 * total(F.col("own"), "chars") > total(F.col("texts"), "chars")).alias("most"),
+        total(F.col("own"), "words").alias("words"), F.array_min("own.wording").alias("wording"),
+        F.get(longest, F.lit(0)).alias("first"), F.get(longest, F.lit(1)).alias("second"))
+    second = F.when(4 * F.col("second.chars") >= F.col("first.chars"), F.col("second.key")).otherwise(F.col("first.key"))
+    counts = (pages.where(F.col("most") | (F.col("words") >= ARTICLE_WORDS))
+              .select("host", "most", "wording", F.col("first.key").alias("first"), second.alias("second"), F.explode("held").alias("t"))
+              .groupBy("host", "t.scope", "t.key").agg(
+                  F.count_distinct(F.when(F.col("most"), F.col("first"))).alias("by_first"),
+                  F.count_distinct(F.when(F.col("most"), F.col("second"))).alias("by_second"),
+                  F.count_distinct(F.when(~F.col("most"), F.col("wording"))).alias("by_wording"),
+                  F.count_if(~F.col("most")).alias("smaller")))
+    articles = F.least("by_first", "by_second") + F.when(
+        2 * F.col("by_wording") >= F.col("smaller"), F.col("by_wording")).otherwise(0)
+    return counts.where(articles >= TEMPLATE_PAGES).select("host", "scope", "key")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page; one row per input row.
 
     Blocks are joined by an empty line in page order; white space inside a
     block becomes one space and character references are decoded. A null or
     empty page has an empty text. Pages without a host in their address are
-    read on their own. Pages of a host with equal texts count once as evidence.
+    read on their own. Copies and near copies of an article count once as evidence.
     Other columns are ignored.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html",
                          F.lower(F.nullif(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#]*@)?([^/:?#]+)", 1),
                                           F.lit(""))).alias("host"))
     outlines = stored(pages.where("host IS NOT NULL AND length(html) > 0").select("host", "html")
-                      .mapInArrow(_outlines, "host string, layout long, page_key long, texts array<struct<slot:long,key:long>>")
+                      .mapInArrow(_outlines, ("host string, layout long, page_key long, "
+                                      "texts array<struct<slot:long,key:long,chars:long,words:long,wording:long>>"))
                       .dropDuplicates(["host", "page_key"]))
-    template = _repeated_texts(outlines)
+    template = _beside_different_articles(outlines, _repeated_texts(outlines))
     contents = pages.mapInArrow(_contents, (
         "page_id long, url string, host string, layout long, texts array<struct<key:long,text:string>>"))
     own = F.filter("texts", _is_own)

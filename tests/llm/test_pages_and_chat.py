@@ -35,6 +35,23 @@ def test_template_is_learned_from_every_page_and_layout(spark):
         100 + i: f"Album {i}\n\nPictures that visitor {i} took at the fair" for i in range(8)}
 
 
+def test_near_copies_of_an_article_keep_its_text(spark):
+    words = [f"word{i}" for i in range(400)]
+    part = lambda i: " ".join(words[i * 40:i * 40 + 40])
+    stamped = ["Bridge reopens", part(0), part(1), "Seen {i} times"]
+    edited = ["Bridge reopens", part(0), part(1), part(2), part(3) + " edit{i} " + part(4)]
+    notice = [" ".join(f"notice{i}" for i in range(150)), "{own}"]
+    rows, wanted = [], {}
+    for host, texts in enumerate((stamped, edited, notice)):
+        for i in range(12):
+            own = " ".join(f"story{i}x{j}" for j in range(60))
+            texts_here = [t.format(i=i, own=own) for t in texts]
+            rows.append((host * 100 + i, f"https://h{host}.example/{i}", "".join(f"<p>{t}</p>" for t in texts_here)))
+            wanted[host * 100 + i] = "\n\n".join(texts_here if host < 2 else [own])
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == wanted
+
+
 def test_markup_never_hides_articles_or_what_follows_a_notice(spark):
     pages = {
         '<div class="content has-sidebar"><article>Kept</article></div>': "Kept",
