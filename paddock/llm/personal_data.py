@@ -1,15 +1,17 @@
-"""Find personal data in texts, and the terms near it that give it away.
+"""Find personal data in texts, and the terms that give it away.
 
 Addresses and numbers are found by patterns and checks on each kind. Terms are
 judged by what they tell about a protected value: over the whole corpus, the
 information that a term gives about a value is -log2 p(value) + log2 p(value |
-term), estimated from how often they occur near each other. A term that gives
-nearly all of a value's information, and does so in several different
-contexts, is marked beside the value and removed with it.
+term), estimated from the documents that hold them. A term that gives nearly
+all of a value's information, and does so in several different sentences, is
+marked wherever it stands in the value's documents and removed with it. All
+rare words of a document would tell a value that hardly occurs elsewhere; for
+such a value, only terms that stand beside it are judged.
 
 Everything is column expressions: positions come from the lengths of the
-pieces between matches, so no Python code sees a text. Only the few words
-around protected values are shuffled; terms are counted over every text.
+pieces between matches, so no Python code sees a text. Only words of documents
+with protected values are shuffled; terms are counted over every text.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ from pyspark.sql import functions as F
 
 from paddock.llm.support import sent_if_small, stored
 
-# Code points of context on either side of a protected value.
+# Code points of context on either side of a protected value that count as beside it.
 CONTEXT = 40
 # A term is disclosing if it gives this share of the value's information, in so many different contexts.
+# For values with fewer different surroundings, the terms beside them need no more than they have.
 DISCLOSED_SHARE = 0.95
 MIN_CONTEXTS = 3
 BROADCAST_ROWS = 1_000_000
@@ -65,7 +68,7 @@ KINDS = (
 TERM = "term"
 
 
-def match_spans(text: Column, pattern: str) -> Column:
+def match_spans(text: Column, pattern: str | Column) -> Column:
     """All matches in order as structs of start, end (code points, end exclusive) and value."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, value: F.struct(
@@ -88,7 +91,7 @@ def base_spans(text: Column, kind: Kind) -> Column:
 
 
 def _context_terms(found: DataFrame) -> DataFrame:
-    """Each term near a protected value, with its place in the text."""
+    """Each term near a protected value, with the side and the text where it stands."""
     values = F.concat(*[F.transform(k.name, lambda s: F.struct(
         F.concat(F.lit(k.name + ":"), F.lower(s["value"])).alias("value"), s["start"].alias("start"),
         s["end"].alias("end"))) for k in KINDS])
@@ -105,29 +108,47 @@ def _context_terms(found: DataFrame) -> DataFrame:
     # A term at the outer edge may be cut; it belongs to no context.
     cut = F.when(F.col("before"), (F.col("from") > 0) & (F.col("term.start") == 0)).otherwise(
         (F.length("near") == CONTEXT) & (F.col("term.end") == CONTEXT))
-    return terms.where(~cut).select(
-        "doc_id", "text_key", "value", "context", F.lower("term.value").alias("term"),
-        (F.col("from") + F.col("term.start")).alias("start"), (F.col("from") + F.col("term.end")).alias("end"))
+    return terms.where(~cut).select("doc_id", "text_key", "value", "before", "context", F.lower("term.value").alias("term"))
 
 
-def disclosing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
+def _holders(found: DataFrame) -> DataFrame:
+    """The protected values of each document."""
+    values = F.concat(*[F.transform(k.name, lambda s: F.concat(F.lit(k.name + ":"), F.lower(s["value"]))) for k in KINDS])
+    return found.select("doc_id", "text_key", F.explode(F.array_distinct(values)).alias("value"))
+
+
+def disclosing_terms(found: DataFrame, holders: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of ``value`` and ``term`` where the term gives the value away.
 
-    ``near`` has the terms beside protected values, ``texts`` the whole corpus.
+    ``found`` has the documents with protected values, ``holders`` their
+    values, and ``texts`` the whole corpus.
     """
-    together = near.groupBy("value", "term").agg(
-        F.count("*").alias("together"), F.approx_count_distinct("context").alias("contexts"))
-    together = stored(together.where(F.col("contexts") >= MIN_CONTEXTS))
+    near = stored(_context_terms(found))
+    around = lambda before: F.approx_count_distinct(F.when(F.col("before") == before, F.col("context")))
+    varied = stored(near.groupBy("value").agg(F.greatest(around(True), around(False)).alias("contexts"))
+                    .where(F.col("contexts") >= MIN_CONTEXTS).select("value"))
+    document = ["doc_id", "text_key"]
+    beside = (near.join(sent_if_small(varied, BROADCAST_ROWS), "value", "left_anti")
+              .groupBy("value", "term").agg(F.count_distinct(*document).alias("together")))
+
+    frequent = stored(holders.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_CONTEXTS).select("value"))
+    values = stored(holders.join(sent_if_small(frequent, BROADCAST_ROWS), "value", "left_semi"))
+    sentences = found.join(sent_if_small(stored(values.select(document).distinct()), BROADCAST_ROWS), document, "left_semi").select(
+        *document, F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence"))
+    words = sentences.select(*document, F.xxhash64("sentence").alias("context"), F.explode(
+        F.array_distinct(F.split("sentence", r"[^\p{L}\p{N}]+"))).alias("term")).where("term <> ''")
+    anywhere = (words.join(values, document).groupBy("value", "term").agg(
+        F.count_distinct(*document).alias("together"), F.count_distinct("context").alias("contexts"))
+        .where(F.col("contexts") >= MIN_CONTEXTS).drop("contexts"))
+
+    together = stored(beside.unionByName(anywhere))
     candidates = stored(together.select("term").distinct())
-    counted = (texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term"))
+    counted = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
                .join(sent_if_small(candidates, BROADCAST_ROWS), "term").groupBy("term").agg(F.count("*").alias("n")))
-    values = near.select("value", "doc_id", "text_key").distinct().groupBy("value").agg(F.count("*").alias("of_value"))
-    everything = texts.agg(F.sum(F.length("text"))).scalar()
-    # Places where a value could stand: about one for every six characters.
-    own = F.log2(F.greatest(everything / 6.0, F.lit(2.0)) / F.col("of_value"))
+    own = F.log2(F.lit(float(max(texts.count(), 1))) / F.col("of_value"))
     missing = -F.log2(F.least(F.col("together") / F.col("n"), F.lit(1.0)))
-    return (together.join(counted, "term").join(values, "value")
-            .where(1 - missing / own >= DISCLOSED_SHARE).select("value", "term"))
+    return (together.join(counted, "term").join(holders.groupBy("value").agg(F.count("*").alias("of_value")), "value")
+            .where((own > 0) & (missing <= (1 - DISCLOSED_SHARE) * own)).select("value", "term").distinct())
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -143,11 +164,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = keyed.withColumns({k.name: base_spans(F.col("text"), k) for k in KINDS})
     any_found = sum((F.size(k.name) for k in KINDS[1:]), F.size(KINDS[0].name)) > 0
     found = stored(found.withColumn("text", F.when(any_found, F.col("text"))))
-    near = stored(_context_terms(found.where("text IS NOT NULL").dropDuplicates(["doc_id", "text_key"])))
-    marked = near.join(disclosing_terms(near, texts), ["value", "term"], "left_semi")
-    marked = stored(marked.groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias(TERM)))
-    with_terms = found.drop("text").join(sent_if_small(marked, BROADCAST_ROWS), ["doc_id", "text_key"], "left")
+    holding = found.where("text IS NOT NULL").dropDuplicates(["doc_id", "text_key"])
+    holders = stored(_holders(holding))
+    terms = stored(disclosing_terms(holding, holders, texts))
+    marked = stored(holders.join(sent_if_small(terms, BROADCAST_ROWS), "value").groupBy("doc_id", "text_key").agg(
+        F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_terms")))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("_terms"), F.lit(r")(?![\p{L}\p{N}])"))
+    spans = F.transform(match_spans(F.col("text"), pattern), lambda s: F.struct(s["start"], s["end"]))
+    with_terms = (found.join(sent_if_small(marked, BROADCAST_ROWS), ["doc_id", "text_key"], "left")
+                  .withColumn(TERM, F.when(F.col("_terms").isNotNull(), spans)).drop("text", "_terms"))
     taken = F.concat(*[F.transform(k.name, lambda s: F.struct(s["start"], s["end"])) for k in KINDS])
     apart = F.filter(F.coalesce(TERM, F.array()), lambda t: ~F.exists("_taken", lambda s: (
         (s["start"] < t["end"]) & (t["start"] < s["end"]))))

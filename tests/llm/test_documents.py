@@ -141,6 +141,19 @@ def test_terms_that_give_a_person_away_are_removed_with_the_address(spark):
     assert all(clean[i] == t for i, t, _ in others) and clean[999] is None and len(clean) == 209
 
 
+def test_disclosing_terms_go_from_the_whole_document(spark):
+    # Made-up people: one known from several notes, one from a single note.
+    far = " and the plan went on from there" * 3
+    known = [(i, f"Zebulon wrote note {'abcdefgh'[i]} today{far}, ask jz@mail.example about it{far} said Zebulon") for i in range(8)]
+    single = [(50, f"Ask Quillon at q7@mail.example about it{far} said Quillon{far} rarely")]
+    others = [(100 + i, f"Ask someone at the plan about it, today wrote note {i} and said{far}") for i in range(200)]
+    docs = spark.createDataFrame(known + single + others, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert clean[0] == f" wrote note a today{far}, ask <EMAIL> about it{far} said "
+    assert clean[50] == f"Ask  at <EMAIL> about it{far} said {far} rarely"
+    assert all(clean[i] == t for i, t in others)
+
+
 def test_mix_reaches_targets_without_exceeding_copies(spark, docs):
     rng = random.Random(1)
     rows = [(1000 + i, "w " * rng.randint(1, 60), rng.choice(["a", "a", "a", "b", "c", None]), None, None, None, None, None)
