@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (class_model, decontamination, language_id, main_text, mixing, near_dup, personal_data,
-                         quality, token_counts)
+                         phrases, quality, token_counts)
 from paddock.sources.tables import read_table
 
 
@@ -70,3 +70,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     scored = class_model.score_texts(read_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score", "perplexity")
+
+
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, folder, "documents"))

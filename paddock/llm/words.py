@@ -63,25 +63,28 @@ class Words:
     first: np.ndarray
 
 
-def _block_end(data: np.ndarray, start: int) -> int:
+def _block_end(data: np.ndarray, start: int, gaps: np.ndarray) -> int:
     """A position after ``start`` that no word crosses, about one block further."""
     end = start + BLOCK_BYTES
     while end < len(data):
-        spaces = np.flatnonzero(_SPACE[data[end:end + 4096]])
+        spaces = np.flatnonzero(gaps[data[end:end + 4096]])
         if len(spaces):
             return end + int(spaces[0])
         end += 4096
     return len(data)
 
 
-def hash_words(data: np.ndarray, text_starts: np.ndarray, lower: bool = False) -> Words:
-    """Hash the words of texts that lie in ``data`` with white space between them."""
+def hash_words(data: np.ndarray, text_starts: np.ndarray, lower: bool = False, gaps: np.ndarray = _SPACE) -> Words:
+    """Hash the words of texts that lie in ``data`` with white space between them.
+
+    ``gaps`` says of each byte value whether it lies between words.
+    """
     table = _BYTE_VALUES_LOWER if lower else _BYTE_VALUES
     parts, at = [], 0
     while at < len(data):
-        end = _block_end(data, at)
+        end = _block_end(data, at, gaps)
         block = data[at:end]
-        edges = np.flatnonzero(np.diff(_SPACE[block], prepend=True, append=True))
+        edges = np.flatnonzero(np.diff(gaps[block], prepend=True, append=True))
         starts, ends = edges[0::2], edges[1::2]
         parts.append((mix(span_sums(table[block], starts, ends)), starts + at, ends + at))
         at = end
