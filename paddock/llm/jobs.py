@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (class_model, decontamination, language_id, main_text, mixing, near_dup, personal_data,
-                         phrases, quality, token_counts)
+                         phrases, quality, token_counts, whitening)
 from paddock.sources.tables import read_table
 
 
@@ -75,3 +75,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its 16 leading components, scaled to variance one."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
