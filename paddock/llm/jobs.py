@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (class_model, decontamination, language_id, main_text, mixing, near_dup, personal_data,
-                         phrases, quality, token_counts, whitening)
+                         phrases, quality, quality_model, token_counts, whitening)
 from paddock.sources.tables import read_table
 
 
@@ -80,3 +80,11 @@ def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding on its 16 leading components, scaled to variance one."""
     return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The learned quality of every document; labels of a third of them are held out."""
+    held_out = _fold(3) == 1
+    scored = quality_model.score_quality(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
