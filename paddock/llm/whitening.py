@@ -28,8 +28,9 @@ OFFSET = 1_000_000
 COMPONENTS = 16
 # Eigenvalues below this share of the total variance are rounding errors.
 LEAST_SHARE = 1e-13
-MAX_DIMENSIONS = 4096
+MAX_DIMENSIONS = 2048
 BLOCK_ROWS = 4096
+ADDERS = 16
 _PIVOT_RATIO = (1 + 17**0.5) / 8  # keeps the growth of entries smallest (Bunch and Parlett)
 
 
@@ -113,19 +114,35 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield part, part["x"].flatten().to_numpy().reshape(part.num_rows, -1)
 
 
+def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the sum of the arrays of all rows."""
+    total = 0
+    for batch in batches:
+        if batch.num_rows:
+            total = total + batch["total"].flatten().to_numpy().reshape(batch.num_rows, -1).sum(axis=0)
+    if np.ndim(total):
+        yield _row(total)
+
+
+def _row(total: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([total])], names=["total"])
+
+
 def _summed(vectors: DataFrame, of: Callable[[np.ndarray], np.ndarray], size: int, kind: type) -> np.ndarray:
-    """The sum over all vectors of the ``size`` numbers that ``of`` gives for a table of them."""
+    """The sum over all vectors of the ``size`` numbers that ``of`` gives for a table of them.
+
+    Each task sends one array; these are added by a few tasks, and theirs by one.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, kind)
         for _, x in _blocks(batches):
             total += of(x).ravel()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total)], names=["place", "total"])
+        yield _row(total)
 
-    sums = (vectors.mapInArrow(run, f"place long, total {'long' if kind is np.int64 else 'double'}")
-            .groupBy("place").agg(F.sum("total").alias("total")).toArrow())
-    out = np.zeros(size, kind)
-    out[sums["place"].to_numpy()] = sums["total"].to_numpy()
-    return out
+    schema = f"total array<{'long' if kind is np.int64 else 'double'}>"
+    sums = vectors.mapInArrow(run, schema).repartition(ADDERS).mapInArrow(_add, schema)
+    found = sums.repartition(1).mapInArrow(_add, schema).toArrow()["total"].combine_chunks()
+    return found.flatten().to_numpy() if len(found) else np.zeros(size, kind)
 
 
 def _whiten_batches(n: int, sums: np.ndarray, values: np.ndarray, vectors: np.ndarray, explained: np.ndarray,
