@@ -5,13 +5,13 @@ its piece of text, padded where the piece ends. Only these windows are counted;
 Spark's ROLLUP sums them over ever shorter prefixes, which gives the count of
 every shorter phrase too, without an n-gram table for each length.
 
-A phrase is never more frequent than a word or a pair of words in it. Words
-and pairs are therefore counted first, and a window ends before a pair that is
-too rare. Tasks tell rare from frequent by a bit table of fixed size, which may
-let some rare ones pass but loses no frequent one; the final counts decide.
-Every count is summed within a task before it is shuffled, so a passage that
-stands in very many texts is a few rows. Words are told apart by 64-bit hashes
-of word and language.
+A phrase is never more frequent than a run of words in it, so a window ends
+before a run that is surely too rare. To know these, words are counted first,
+then runs by 32 bits of their hash, in cells of a few bytes. Tasks keep what may
+be frequent as bit tables of fixed size, which let some rare runs pass but lose
+no frequent one; the final counts decide. Every count is summed within a task
+before it is shuffled, so a passage that stands in very many texts is a few
+rows. Words are told apart by 64-bit hashes of word and language.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ UNKNOWN = "und"
 
 FILTER_BITS = 27
 GATHERED_ROWS = 2_000_000
+GATHERED_RUNS = 8_000_000
 WINDOW = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
 # Groups that share the sort of one language's phrases.
 RANK_GROUPS = 64
@@ -117,34 +119,93 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, words, keys, _, lang in _words(batches))
 
 
-def _pairs(keys: np.ndarray) -> np.ndarray:
-    """A key for each word with the one after it."""
-    return mix(keys * np.uint64(3) + np.append(keys[1:], np.uint64(0))[:len(keys)])
+def _later(values: np.ndarray, by: int) -> np.ndarray:
+    """For each word the value of the one ``by`` words further on, or zero."""
+    return np.concatenate([values[by:], np.zeros(min(by, len(values)), values.dtype)])
 
 
-def _count_pairs(frequent: KeyFilter):
+def _possible_runs(keys: np.ndarray, follows: np.ndarray, filters: list[KeyFilter]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Where runs of 1, 2, ... words start that may be frequent, and a key for each run of the greatest length.
+
+    ``filters`` know the frequent runs of all lengths but the last.
+    """
+    starts, run = [filters[0].holds(keys)], keys
+    for length in range(1, len(filters) + 1):
+        run = mix(run * np.uint64(3) + _later(keys, length))
+        possible = starts[-1] & follows & _later(starts[-1], 1)
+        starts.append(possible & filters[length].holds(run) if length < len(filters) else possible)
+    return starts, run
+
+
+def _count_runs(filters: list[KeyFilter], enough: int):
+    """Counts of runs by the upper 32 bits of their keys: a row for each upper half, with its cells packed."""
+    cell = _run_cell(enough)
+
+    def packed(runs: np.ndarray) -> pa.RecordBatch:
+        runs, n = np.unique(runs, return_counts=True)
+        cells = np.empty(len(runs), cell)
+        cells["low"], cells["n"] = runs & 0xFFFF, np.minimum(n, enough)
+        first = np.flatnonzero(np.diff((runs >> 16).astype(np.int64), prepend=-1))
+        offsets = (np.append(first, len(runs)) * cell.itemsize).astype(np.int32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array((runs[first] >> 16).astype(np.int32)), pa.Array.from_buffers(
+                pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(cells)])], names=["high", "cells"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def chunks():
-            for _, _, keys, follows, _ in _words(batches):
-                known = frequent.holds(keys)
-                pairs = _pairs(keys)[known & follows & np.append(known[1:], False)[:len(known)]]
-                yield pairs, lambda i, pairs=pairs: {"pair": pairs[i].view(np.int64)}
-        return _summed(chunks())
+        waiting, size = [], 0
+        for _, _, keys, follows, _ in _words(batches):
+            starts, runs = _possible_runs(keys, follows, filters)
+            waiting.append((runs[starts[-1]] >> np.uint64(32)).astype(np.uint32))
+            size += len(waiting[-1])
+            if size > GATHERED_RUNS:
+                yield packed(np.concatenate(waiting))
+                waiting, size = [], 0
+        if size:
+            yield packed(np.concatenate(waiting))
+    return run
+
+
+def _run_cell(enough: int) -> np.dtype:
+    """A run's lower 16 bits and its count, which needn't exceed ``enough``."""
+    return np.dtype([("low", "<u2"), ("n", np.min_scalar_type(enough))])
+
+
+def _frequent_runs(enough: int):
+    """Keys whose cells add up to ``enough``; rows must come in the order of ``high``."""
+    cell = _run_cell(enough)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        found = lambda which: pa.RecordBatch.from_arrays(
+            [pa.array(keys[which & (counts >= enough)].astype(np.uint64) << np.uint64(32)).view(pa.int64())], names=["run"])
+        for batch in batches:
+            if batch.num_rows:
+                cells = np.frombuffer(b"".join(batch["cells"].to_pylist()), cell)
+                sizes = pc.binary_length(batch["cells"]).to_numpy() // cell.itemsize
+                high = np.repeat(batch["high"].to_numpy().astype(np.int64), sizes)
+                keys, which = np.unique(np.concatenate([keys, high << 16 | cells["low"]]), return_inverse=True)
+                counts = np.bincount(which, np.concatenate([counts, cells["n"]])).astype(np.int64)
+                last = keys >> 16 == high[-1]  # its other cells may come with the next batch
+                yield found(~last)
+                keys, counts = keys[last], counts[last]
+        yield found(np.ones(len(keys), bool))
     return run
 
 
-def _count_windows(frequent: KeyFilter):
+def _run_filter(texts: DataFrame, filters: list[KeyFilter], min_count: int) -> KeyFilter:
+    """The frequent runs of the next length."""
+    counts = texts.mapInArrow(_count_runs(filters, min_count), "high int, cells binary")
+    return KeyFilter(counts.repartition("high").sortWithinPartitions("high")
+                     .mapInArrow(_frequent_runs(min_count), "run long"), "run")
+
+
+def _count_windows(filters: list[KeyFilter]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def chunks():
             for _, _, keys, follows, lang in _words(batches):
-                follows &= frequent.holds(_pairs(keys))
-                window, inside = [keys], np.ones(len(keys), bool)
-                for i in range(1, MAX_WORDS):
-                    later = lambda x, i=i: np.append(x[i:], np.zeros(min(i, len(x)), x.dtype))
-                    inside = inside & np.append(follows[i - 1:], np.zeros(min(i - 1, len(keys)), bool))
-                    window.append(np.where(inside, later(keys), np.uint64(0)))
-                at = np.flatnonzero(follows)
-                window = [w[at] for w in window]
+                starts, _ = _possible_runs(keys, follows, filters)
+                at = np.flatnonzero(starts[1])
+                window = [np.where(starts[i], _later(keys, i), np.uint64(0))[at] for i in range(MAX_WORDS)]
                 whole = window[0]
                 for w in window[1:]:
                     whole = mix(whole * np.uint64(5) + w)
@@ -217,10 +278,11 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP_PHR
     words = stored(texts.mapInArrow(_count_words, "word long, lang string, text string, n long")
                    .groupBy("word", "lang", "text").agg(F.sum("n").alias("n")))
     frequent = stored(words.where(F.col("n") >= min_count))
-    pairs = (texts.mapInArrow(_count_pairs(KeyFilter(frequent, "word")), "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+    filters = [KeyFilter(frequent, "word")]
+    while len(filters) < MAX_WORDS - 1:
+        filters.append(_run_filter(texts, filters, min_count))
     columns = ", ".join(f"{c} long" for c in WINDOW)
-    windows = texts.mapInArrow(_count_windows(KeyFilter(pairs, "pair")), f"lang string, {columns}, n long")
+    windows = texts.mapInArrow(_count_windows(filters), f"lang string, {columns}, n long")
     phrases = stored(_phrase_counts(windows, min_count))
 
     parts = stored(phrases.select("words", "a").unionAll(frequent.select(F.array("word"), "n")))
