@@ -147,19 +147,21 @@ def count_amendment_days(spark: SparkSession, pattern: str, home: str, max_files
     out = f"{home}/day_counts"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                                   F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-                                   "amendments"), out, batch_id)
+        write_version(batch.select(F.to_date("w.start").alias("day"), "amendments"), out, batch_id)
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(publish), f"{home}/checkpoint")
     return out
 
 
 def amendment_watermark_counts(spark: SparkSession, sf_dir: str, max_files: int | None = None) -> DataFrame:
-    """Distinct corrections per event-time day; those behind a two-day watermark are dropped."""
+    """Distinct corrections per day on which they were made.
+
+    A day's count closes, and its state goes, once a correction made two days
+    after it has arrived; later ones for that day are then dropped.
+    """
     pattern = delivery_glob(sf_dir, "result_amendments")
-    out = count_amendment_days(spark, pattern, stream_home(spark, "amendment_days", pattern), max_files)
-    return current_rows(spark, out, ["window_start"], ["window_start", "window_end", "amendments"])
+    out = count_amendment_days(spark, pattern, stream_home(spark, "amendment_day_counts", pattern), max_files)
+    return current_rows(spark, out, ["day"], ["day", "amendments"])
 
 
 FORM_COLUMNS = ["RaceID", "HorseID", "RaceStartTime", "margin", "h_margin_avg", "h_margin_sd"]

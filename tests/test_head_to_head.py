@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from compare import assert_same_rows
-from paddock.operators.twin import TwinModel, compare, contest_pairs, fit_twin, init_twin, twin_gradients
+from paddock.operators.contests import contest_pairs
+from paddock.operators.twin import TwinModel, compare, fit_twin, init_twin, twin_gradients
 from paddock.plans.head_to_head_jobs import RUNNER_PAIRS_SQL, head_to_head_forecast
 
 SCHEMA = "race string, horse long, margin double, form double, age double"

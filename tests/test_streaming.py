@@ -3,7 +3,6 @@
 import os
 
 import numpy as np
-import pandas as pd
 import pyarrow.parquet as pq
 
 from compare import as_bag, duck
@@ -58,13 +57,32 @@ def test_amendments_stream_equals_batch_corrections(spark, data_root, tmp_path):
     assert as_bag(map(tuple, out.collect())) == as_bag(map(tuple, expected.collect()))
 
 
-def test_day_counts_cover_every_distinct_amendment(spark, data_root, tmp_path):
+# A correction is on time if none that arrived before it was made two days or more after it.
+DAY_BOUNDS_SQL = """
+WITH a AS (
+  SELECT AmendmentID, CAST(AmendedAt AS DATE) AS day, AmendedAt,
+         MAX(AmendedAt) OVER (ORDER BY ReceivedAt RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS before
+  FROM result_amendments)
+SELECT day, COUNT(DISTINCT CASE WHEN before IS NULL OR before < AmendedAt + INTERVAL 2 DAY THEN AmendmentID END),
+       COUNT(DISTINCT AmendmentID)
+FROM a GROUP BY day"""
+
+
+def test_day_counts_lie_between_on_time_and_all_amendments(spark, data_root, tmp_path):
     folder, out = run_in_two_deliveries(spark, data_root, tmp_path, "result_amendments",
                                         SJ.amendment_watermark_counts)
-    got = out.toPandas()
-    _, rows = duck(folder, "SELECT COUNT(DISTINCT AmendmentID) FROM result_amendments")
-    assert 0.5 * rows[0][0] < got["amendments"].sum() <= rows[0][0]
-    assert (got["window_end"] - got["window_start"] == pd.Timedelta(days=1)).all()
+    assert dict(out.dtypes) == {"day": "date", "amendments": "bigint"}
+    got = {r.day: r.amendments for r in out.collect()}
+    _, bounds = duck(folder, DAY_BOUNDS_SQL)
+    assert len(got) == out.count() and got.keys() <= {day for day, _, _ in bounds}
+    assert all(on_time <= got.get(day, 0) <= every for day, on_time, every in bounds)
+
+
+def test_one_delivery_drops_no_amendment(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    _, bounds = duck(folder, DAY_BOUNDS_SQL)
+    assert {(r.day, r.amendments) for r in SJ.amendment_watermark_counts(spark, folder).collect()} == {
+        (day, every) for day, _, every in bounds}
 
 
 def test_incremental_form_equals_one_batch_computation(spark, data_root, tmp_path):
