@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from paddock.operators.regression import fit_least_squares, fit_least_squares_iterative
+from paddock.operators.regression import fit_least_squares, fit_least_squares_iterative, fit_ridge
 from paddock.plans import linear_jobs as LJ
 
 
@@ -78,3 +78,17 @@ def test_iterative_fit_gives_the_smallest_norm_too(spark):
     expected = np.linalg.lstsq(x, np.array([r[3] for r in rows]), rcond=None)[0]
     model = fit_least_squares_iterative(df, ["a", "b", "c"], "y")
     np.testing.assert_allclose([model.intercept, *model.coefficients], expected, atol=1e-6)
+
+
+def test_ridge_fit_of_dependent_features(spark):
+    # Made-up rows: b is twice a, c is constant, and a row without a label doesn't count.
+    rng = np.random.default_rng(8)
+    a, d = rng.normal(100, 3, 60), rng.normal(size=60)
+    y = a - 2 * d + rng.normal(size=60)
+    rows = [*zip(a.tolist(), (2 * a).tolist(), [7.0] * 60, d.tolist(), y.tolist(), strict=True), (1.0, 2.0, 3.0, 4.0, None)]
+    model = fit_ridge(spark.createDataFrame(rows, "a double, b double, c double, d double, y double"), list("abcd"), "y", 5.0)
+    z = np.column_stack([(x - x.mean()) / x.std() for x in (a, 2 * a, d)])
+    w = np.linalg.solve(z.T @ z + 5 * np.eye(3), z.T @ (y - y.mean())) / [a.std(), 2 * a.std(), d.std()]
+    assert model.coefficients == pytest.approx([w[0], w[1], 0.0, w[2]])
+    assert model.intercept == pytest.approx(y.mean() - w @ [a.mean(), 2 * a.mean(), d.mean()])
+    assert fit_ridge(spark.createDataFrame([], "a double, y double"), ["a"], "y").intercept is None
