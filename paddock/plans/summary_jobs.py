@@ -45,6 +45,14 @@ FROM race_entries GROUP BY RaceID
 """
 
 
+def stack_contests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The runners of all race blocks as one table again: a block-wise result becomes rows without a shuffle."""
+    return K.stack_runner_lists(race_runner_lists(spark, sf_dir))
+
+
+STACK_CONTESTS_SQL = "SELECT RaceID, HorseID, NULLIF(BeatenMargin, 999) AS BeatenMargin FROM race_entries"
+
+
 def runner_pair_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pairs of runners with a single distinct row, compared on pre-race numbers."""
     rows = read_race_entries(spark, sf_dir).distinct()

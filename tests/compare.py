@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["race_entries", "race_cards", "result_amendments", "events", "embeddings"]
+TABLES = ["race_entries", "race_cards", "result_amendments", "events", "embeddings", "owner_letters"]
 
 
 def duck(folder: str, sql: str):

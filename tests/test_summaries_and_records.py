@@ -12,6 +12,7 @@ from paddock.plans import summary_jobs as SJ
 PAIRS = [
     (SJ.race_field_summary, SJ.RACE_FIELD_SUMMARY_SQL),
     (SJ.race_runner_lists, SJ.RACE_RUNNER_LISTS_SQL),
+    (SJ.stack_contests, SJ.STACK_CONTESTS_SQL),
     (SJ.runner_pair_differences, SJ.RUNNER_PAIR_DIFFERENCES_SQL),
     (SJ.embedding_group_pairs, SJ.EMBEDDING_GROUP_PAIRS_SQL),
     (SJ.embedding_group_pair_concat, SJ.EMBEDDING_GROUP_PAIR_CONCAT_SQL),
