@@ -21,12 +21,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.support import sent_if_small, stored
+from paddock.llm.support import keep_ids, sent_if_small, stored
 
 # Code points of context on either side of a protected value that count as beside it.
 CONTEXT = 40
 # A term is disclosing if it gives this share of the value's information, in so many different contexts.
-# For values with fewer different surroundings, the terms beside them need no more than they have.
+# For values known from fewer different texts, the terms beside them need no more than they have.
 DISCLOSED_SHARE = 0.95
 MIN_CONTEXTS = 3
 BROADCAST_ROWS = 1_000_000
@@ -95,26 +95,26 @@ def _context_terms(found: DataFrame) -> DataFrame:
     values = F.concat(*[F.transform(k.name, lambda s: F.struct(
         F.concat(F.lit(k.name + ":"), F.lower(s["value"])).alias("value"), s["start"].alias("start"),
         s["end"].alias("end"))) for k in KINDS])
-    around = found.select("doc_id", "text_key", "text", F.explode(values).alias("v")).select(
-        "doc_id", "text_key", "v.value", F.explode(F.array(
+    around = found.select("text_key", "text", F.explode(values).alias("v")).select(
+        "text_key", "v.value", F.explode(F.array(
             F.struct(F.greatest(F.col("v.start") - CONTEXT, F.lit(0)).alias("from"), F.col("v.start").alias("to"),
                      F.lit(True).alias("before")),
             F.struct(F.col("v.end").alias("from"), (F.col("v.end") + CONTEXT).alias("to"),
                      F.lit(False).alias("before")))).alias("side"), "text").select(
-        "doc_id", "text_key", "value", "side.*",
+        "text_key", "value", "side.*",
         F.substring("text", F.col("side.from") + 1, F.col("side.to") - F.col("side.from")).alias("near"))
     terms = around.withColumn("context", F.xxhash64("near")).withColumn(
         "term", F.explode(match_spans(F.col("near"), _TERM)))
     # A term at the outer edge may be cut; it belongs to no context.
     cut = F.when(F.col("before"), (F.col("from") > 0) & (F.col("term.start") == 0)).otherwise(
         (F.length("near") == CONTEXT) & (F.col("term.end") == CONTEXT))
-    return terms.where(~cut).select("doc_id", "text_key", "value", "before", "context", F.lower("term.value").alias("term"))
+    return terms.where(~cut).select("text_key", "value", "context", F.lower("term.value").alias("term"))
 
 
 def _holders(found: DataFrame) -> DataFrame:
     """The protected values of each document."""
     values = F.concat(*[F.transform(k.name, lambda s: F.concat(F.lit(k.name + ":"), F.lower(s["value"]))) for k in KINDS])
-    return found.select("doc_id", "text_key", F.explode(F.array_distinct(values)).alias("value"))
+    return found.select("text_key", F.explode(F.array_distinct(values)).alias("value"))
 
 
 def disclosing_terms(found: DataFrame, holders: DataFrame, texts: DataFrame) -> DataFrame:
@@ -124,21 +124,22 @@ def disclosing_terms(found: DataFrame, holders: DataFrame, texts: DataFrame) ->
     values, and ``texts`` the whole corpus.
     """
     near = stored(_context_terms(found))
-    around = lambda before: F.approx_count_distinct(F.when(F.col("before") == before, F.col("context")))
-    varied = stored(near.groupBy("value").agg(F.greatest(around(True), around(False)).alias("contexts"))
+    # Each value is searched beside it, in whole documents, or both. Only values with different surroundings
+    # in as many texts leave the first search; they are among those of the second.
+    varied = stored(near.groupBy("value", "text_key").agg(F.min("context").alias("context"))
+                    .groupBy("value").agg(F.count_distinct("context").alias("contexts"))
                     .where(F.col("contexts") >= MIN_CONTEXTS).select("value"))
-    document = ["doc_id", "text_key"]
     beside = (near.join(sent_if_small(varied, BROADCAST_ROWS), "value", "left_anti")
-              .groupBy("value", "term").agg(F.count_distinct(*document).alias("together")))
+              .groupBy("value", "term").agg(F.count_distinct("text_key").alias("together")))
 
     frequent = stored(holders.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_CONTEXTS).select("value"))
     values = stored(holders.join(sent_if_small(frequent, BROADCAST_ROWS), "value", "left_semi"))
-    sentences = found.join(sent_if_small(stored(values.select(document).distinct()), BROADCAST_ROWS), document, "left_semi").select(
-        *document, F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence"))
-    words = sentences.select(*document, F.xxhash64("sentence").alias("context"), F.explode(
+    sentences = keep_ids(found, stored(values.select("text_key").distinct()), "text_key").select(
+        "text_key", F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence"))
+    words = sentences.select("text_key", F.xxhash64("sentence").alias("context"), F.explode(
         F.array_distinct(F.split("sentence", r"[^\p{L}\p{N}]+"))).alias("term")).where("term <> ''")
-    anywhere = (words.join(values, document).groupBy("value", "term").agg(
-        F.count_distinct(*document).alias("together"), F.count_distinct("context").alias("contexts"))
+    anywhere = (words.join(values, "text_key").groupBy("value", "term").agg(
+        F.count_distinct("text_key").alias("together"), F.count_distinct("context").alias("contexts"))
         .where(F.col("contexts") >= MIN_CONTEXTS).drop("contexts"))
 
     together = stored(beside.unionByName(anywhere))
@@ -155,23 +156,23 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """All spans of personal data per input row, in columns ``email``, ``ip``, ``card``, ``phone`` and ``term``.
 
     Each is an array of structs with start and end in code points, in order.
-    ``doc_id`` and ``text_key`` (a hash of the text) come first; rows equal in
-    both get equal spans. A null text is empty. Spans of different kinds may
+    ``doc_id`` and ``text_key`` (a hash of id and text) come first; rows equal
+    in both get equal spans, also without an id. A null text is empty. Spans of different kinds may
     overlap, but no term lies inside another span. Other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    keyed = texts.withColumn("text_key", F.xxhash64("doc_id", "text"))
     found = keyed.withColumns({k.name: base_spans(F.col("text"), k) for k in KINDS})
     any_found = sum((F.size(k.name) for k in KINDS[1:]), F.size(KINDS[0].name)) > 0
     found = stored(found.withColumn("text", F.when(any_found, F.col("text"))))
-    holding = found.where("text IS NOT NULL").dropDuplicates(["doc_id", "text_key"])
+    holding = found.where("text IS NOT NULL").dropDuplicates(["text_key"])
     holders = stored(_holders(holding))
     terms = stored(disclosing_terms(holding, holders, texts))
-    marked = stored(holders.join(sent_if_small(terms, BROADCAST_ROWS), "value").groupBy("doc_id", "text_key").agg(
+    marked = stored(holders.join(sent_if_small(terms, BROADCAST_ROWS), "value").groupBy("text_key").agg(
         F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_terms")))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("_terms"), F.lit(r")(?![\p{L}\p{N}])"))
     spans = F.transform(match_spans(F.col("text"), pattern), lambda s: F.struct(s["start"], s["end"]))
-    with_terms = (found.join(sent_if_small(marked, BROADCAST_ROWS), ["doc_id", "text_key"], "left")
+    with_terms = (found.join(sent_if_small(marked, BROADCAST_ROWS), "text_key", "left")
                   .withColumn(TERM, F.when(F.col("_terms").isNotNull(), spans)).drop("text", "_terms"))
     taken = F.concat(*[F.transform(k.name, lambda s: F.struct(s["start"], s["end"])) for k in KINDS])
     apart = F.filter(F.coalesce(TERM, F.array()), lambda t: ~F.exists("_taken", lambda s: (
@@ -195,8 +196,8 @@ def redact(docs: DataFrame) -> DataFrame:
     spans = find_personal_data(docs)
     ordered = F.sort_array(F.concat(*[F.transform(n, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.lit(n).alias("kind"))) for n in names]))
-    spans = stored(spans.select("doc_id", F.col("text_key").alias("_key"), ordered.alias("_spans"))
-                   .where(F.size("_spans") > 0).dropDuplicates(["doc_id", "_key"]))
+    spans = stored(spans.select(F.col("text_key").alias("_key"), ordered.alias("_spans"))
+                   .where(F.size("_spans") > 0).dropDuplicates(["_key"]))
 
     def write(state: Column, span: Column) -> Column:
         label = F.when(span["kind"] == TERM, F.lit("")).otherwise(F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">")))
@@ -208,6 +209,6 @@ def redact(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     clean = F.aggregate("_spans", start, write, lambda state: F.concat(
         F.array_join(state["parts"], ""), F.substring("text", state["at"] + 1, F.length("text"))))
-    joined = docs.withColumn("_key", F.xxhash64("text")).join(
-        sent_if_small(spans, BROADCAST_ROWS), ["doc_id", "_key"], "left")
+    joined = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(
+        sent_if_small(spans, BROADCAST_ROWS), "_key", "left")
     return joined.withColumn("text", F.when(F.col("_spans").isNotNull(), clean).otherwise(F.col("text"))).select(docs.columns)

@@ -104,6 +104,38 @@ def test_benchmark_items_are_found_whole_or_nearly_so(spark, docs, texts):
     assert find_benchmark_items(docs, benchmark).count() == 0
 
 
+def test_benchmark_search_equals_all_windows(spark):
+    """Every window is compared with every item, also where halves are swapped, ends edited or words missing."""
+    rng = random.Random(11)
+    items = {i: [f"w{i}x{rng.randrange(60)}" for _ in range(n)] for i, n in enumerate((14, 15, 23, 40, 80))}
+    items[9] = items[3][:36] + ["other"] * 4
+    docs = {}
+    for i in range(120):
+        words = list(items[rng.choice(list(items))])
+        half = rng.choice([0, 0, len(words) // 2])
+        words = words[half:] + words[:half]
+        for _ in range(rng.choice([0, 1, 2, 4])):
+            words[rng.choice([0, 1, -1, -2, rng.randrange(len(words))])] = "edited"
+        words = words[rng.choice([0, 0, 3]):]
+        around = [f"a{rng.randrange(99)}" for _ in range(rng.choice([0, 3, 30]))]
+        docs[i] = around + words + around[::-1] + (words if i % 10 == 0 else [])
+    shingles = lambda words: Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+    wanted = {}
+    for i, doc in docs.items():
+        for j, item in items.items():
+            there, best = shingles(item), 0
+            for at in range(max(len(doc) - len(item), 0) + 1):
+                here = shingles(doc[at:at + len(item)])
+                best = max(best, (here & there).total() / max((here | there).total(), 1))
+            if best >= 0.8:
+                wanted[i, j] = pytest.approx(best)
+    found = find_benchmark_items(
+        spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.similarity for r in found.collect()} == wanted
+    assert len(wanted) > 40
+
+
 def luhn(digits):
     doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
@@ -154,6 +186,18 @@ def test_disclosing_terms_go_from_the_whole_document(spark):
     assert all(clean[i] == t for i, t in others)
 
 
+def test_names_go_with_an_address_however_often_it_stands(spark):
+    # Made-up people: addresses that repeat in one note, stand in two notes, or in copies of one note.
+    notes = {1: "Ask Quillon at q@mail.example today. Yes, q@mail.example is where Quillon reads. Or try q@mail.example by noon",
+             2: "Ask Zebulon at z@mail.example today", 3: "Or try Zebulon z@mail.example by noon",
+             4: "Ask Yorick y@mail.example today", 5: "Ask Yorick y@mail.example today", 6: "Ask Yorick y@mail.example today"}
+    others = [(100 + i, f"Ask at noon today. Yes, {i} is where someone reads. Or try by noon") for i in range(200)]
+    docs = spark.createDataFrame([*notes.items(), (None, notes[2]), *others], "doc_id long, text string")
+    clean = [r.text for r in redact(docs).collect()]
+    assert len(clean) == 207 and sum("<EMAIL>" in t for t in clean) == 7
+    assert not any(name in t for t in clean for name in ("Quillon", "Zebulon", "Yorick", "mail.example"))
+
+
 def test_mix_reaches_targets_without_exceeding_copies(spark, docs):
     rng = random.Random(1)
     rows = [(1000 + i, "w " * rng.randint(1, 60), rng.choice(["a", "a", "a", "b", "c", None]), None, None, None, None, None)
