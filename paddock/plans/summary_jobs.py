@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paddock.functions import scalars as S
 from paddock.operators import contests as K
 from paddock.operators.encoding import category_levels as levels_of
+from paddock.operators.repeats import distinct_rows
 from paddock.sources.tables import ENTRY_KEY, read_race_entries, read_table
 
 # Categorical columns profiled by the level vocabulary.
@@ -106,7 +107,7 @@ FROM p
 
 
 def horse_career_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    rows = read_race_entries(spark, sf_dir).distinct()
+    rows = distinct_rows(read_race_entries(spark, sf_dir), ENTRY_KEY)
     return (rows.groupBy("HorseID")
                 .agg(F.count(F.lit(1)).alias("starts"), F.countDistinct("RaceID").alias("races"),
                      F.count(F.when(F.trim("FinishPosition") == "1", 1)).alias("wins"),
