@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paddock.functions import scalars as S
 from paddock.operators import contests as K
 from paddock.operators.encoding import category_levels as levels_of
-from paddock.operators.repeats import distinct_rows
+from paddock.operators.repeats import distinct_rows, split_repeated
 from paddock.sources.tables import ENTRY_KEY, read_race_entries, read_table
 
 # Categorical columns profiled by the level vocabulary.
@@ -180,10 +180,10 @@ def approx_margin_quantiles(spark: SparkSession, sf_dir: str, accuracy: int = 10
 def entry_key_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runner keys that carry two or more distinct rows.
 
-    Rows are first counted per distinct content (repeats collapse map-side),
-    then per key, so no key's copies are ever gathered in one place.
+    Rows of repeated keys are first counted per distinct content (repeats collapse
+    map-side), then per key, so no key's copies are ever gathered in one place.
     """
-    df = read_race_entries(spark, sf_dir)
+    _, df = split_repeated(read_race_entries(spark, sf_dir), ENTRY_KEY)
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (distinct.groupBy(*ENTRY_KEY)
                     .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
