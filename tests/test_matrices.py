@@ -87,3 +87,10 @@ def test_matrices_share_columns_and_impute(spark, data_root, preset, tmp_path):
         features = [c for c in train.columns if c not in ("RaceID", "HorseID", "BeatenMargin")]
         nulls = train.select(*[F.sum(F.col(c).isNull().cast("int")).alias(c) for c in features]).first()
         assert all(v == 0 for v in nulls)
+
+
+def test_history_windows_move_only_needed_columns(spark, data_root, capsys):
+    MJ.factor_form_features(spark, os.path.join(data_root, "sf0.001")).explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("Window [") >= 5
+    assert not [line for line in optimized.splitlines() if "FoalingDate" in line and "LogicalRDD" not in line]
