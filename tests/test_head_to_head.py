@@ -9,6 +9,7 @@ import pytest
 from compare import assert_same_rows
 from paddock.operators.contests import contest_pairs
 from paddock.operators.twin import TwinModel, compare, fit_twin, init_twin, twin_gradients
+from paddock.plans import head_to_head_jobs
 from paddock.plans.head_to_head_jobs import RUNNER_PAIRS_SQL, head_to_head_forecast
 
 SCHEMA = "race string, horse long, margin double, form double, age double"
@@ -79,3 +80,16 @@ def test_forecast_covers_every_pair(spark, data_root, scale):
     assert got.where("a_chance IS NULL OR NOT a_chance BETWEEN 0 AND 1").count() == 0
     if scale == "sf0.01":
         assert got.selectExpr("avg(-ln(if(a_won, a_chance, 1 - a_chance)))").first()[0] < math.log(2)
+
+
+def test_results_that_occur_once_are_not_shuffled_whole(spark, data_root, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def stop(entries):
+        raise Seen(entries._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(head_to_head_jobs, "network_frame", stop)
+    with pytest.raises(Seen) as found:
+        head_to_head_forecast(spark, os.path.join(data_root, "sf0.001"))
+    assert str(found.value).startswith("Union")
