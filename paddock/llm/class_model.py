@@ -1,15 +1,17 @@
 """Score texts with a class-based bigram model, learned from the corpus.
 
-Exchange clustering puts each of the most frequent words into the class that
-makes the corpus's class sequence most likely; other words form classes by
-frequency. A word's probability is that of its class after the previous
-class, times that of the word within its class, both smoothed.
-
-Word counts cover every training text. The counts of the FREQUENT most
-frequent words go to every task, which scores them in place; only rarer words
-are joined with the full vocabulary, and these have no hot keys. The cluster
-search runs on a table of at most CLUSTERED squared counts, whatever the size
-of the corpus. Words are told apart by 64-bit hashes.
+Each word seen at least twice belongs to the class that makes the corpus's
+class sequence most likely. Exchange clustering forms the classes from the
+CLUSTERED most frequent words, on a table of that size; every other word then
+joins the class whose words follow the same classes as it does. Words seen once
+stand for those never seen. A word's probability is that of its class after the
+previous class, times that of the word within its class, both smoothed.
+
+Word counts cover every training text. The counts and classes of the FREQUENT
+most frequent words go to every task, which scores them in place; only rarer
+words are joined with the full vocabulary, and these have no hot keys. Before
+another word, the rarer ones count as one class. Words are told apart by 64-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -35,6 +37,12 @@ BAND_RANKS = (CLUSTERED, 1 << 13, 1 << 15)
 RARE = CLUSTERED + len(BAND_RANKS)
 END = RARE + 1
 SYMBOLS = END + 1
+# Classes of the model: the clusters, words seen once or never, end of text.
+UNSEEN = CLASSES
+ENDING = UNSEEN + 1
+KINDS = ENDING + 1
+# In place of a class: frequent words that have none yet, and words outside the frequent ones.
+LATER, OUTSIDE = -1, -2
 PRIOR = 0.5  # added to each word's count
 CLASS_PRIOR = 20.0  # weight of a class's overall share after any class
 COUNT_ROWS = 4_000_000
@@ -163,19 +171,77 @@ def exchange_classes(pairs: np.ndarray, movable: int, classes: int, rounds: int
     return of
 
 
+def _steps(words: FrequentWords, classes: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The frequency ranks of the words, and for each word and end of text the class before it and its own."""
+    ranks = words.rank_of(hashes)
+    own = _with_ends(np.append(classes, OUTSIDE)[ranks], first, ENDING)
+    return ranks, np.append(ENDING, np.where(own < 0, UNSEEN, own)[:-1]), own
+
+
+def _count_steps(words: FrequentWords, classes: np.ndarray, wanted: int):
+    """How often each class follows another, and each ``wanted`` word by itself, with class -1."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(KINDS * KINDS, np.int64)
+        rows = lambda *columns: pa.RecordBatch.from_arrays(
+            [pa.array(np.asarray(c, t)) for c, t in zip(columns, (np.int64, np.int32, np.int32, np.int64), strict=True)],
+            names=["word", "before", "class", "n"])
+        for batch in batches:
+            for _, _, data, starts in text_chunks(batch["text"]):
+                found = hash_words(data, starts, lower=True)
+                at = found.first[:len(starts)]
+                _, before, own = _steps(words, classes, found.hashes, at)
+                known, other = own >= 0, own == wanted
+                table += np.bincount(before[known] * KINDS + own[known], minlength=len(table))
+                size = int(other.sum())
+                yield rows(_with_ends(found.hashes, at, 0)[other].view(np.int64), before[other], np.full(size, -1), np.ones(size))
+        cells = np.flatnonzero(table)
+        yield rows(np.zeros(len(cells)), cells // KINDS, cells % KINDS, table[cells])
+    return run
+
+
+def _choose_classes(table: np.ndarray):
+    """Each word's most likely class by the classes before it, from how often the classes follow each other."""
+    weights = np.log((table[:, :CLASSES] + PRIOR) / (table[:, :CLASSES].sum(0) + PRIOR * KINDS))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near, size = batch["near"].flatten(), batch.num_rows
+            row = np.repeat(np.arange(size), np.diff(batch["near"].offsets.to_numpy()))
+            before, n = near.field("before").to_numpy(), near.field("n").to_numpy()
+            follows = np.bincount(row * KINDS + before, n, size * KINDS).reshape(size, KINDS)
+            total = follows.sum(1).astype(np.int64)
+            chosen = np.where(total > 1, (follows @ weights).argmax(1), UNSEEN)
+            yield pa.RecordBatch.from_arrays(
+                [batch["word"], pa.array(total), pa.array(chosen.astype(np.int32)), batch["near"]],
+                names=["word", "n", "class", "near"])
+    return run
+
+
+def _classified(training: DataFrame, words: FrequentWords, classes: np.ndarray, wanted: int) -> tuple[np.ndarray, DataFrame]:
+    """How often known classes follow each other, and ``word, n, class, near`` of all ``wanted`` words."""
+    steps = stored(training.select("text").mapInArrow(
+        _count_steps(words, classes, wanted), "word long, before int, class int, n long")
+        .groupBy("word", "before", "class").agg(F.sum("n").alias("n")))
+    table = np.zeros((KINDS, KINDS))
+    known = steps.where("class >= 0").toArrow()
+    table[known["before"].to_numpy(), known["class"].to_numpy()] = known["n"].to_numpy()
+    others = steps.where("class < 0").groupBy("word").agg(F.collect_list(F.struct("before", "n")).alias("near"))
+    return table, stored(others.mapInArrow(
+        _choose_classes(table), "word long, n long, class int, near array<struct<before:int,n:long>>"))
+
+
 @dataclass
 class ClassModel:
-    """Log10 probabilities that score a text, and the sizes that rare words need."""
+    """Log10 probabilities that score a text."""
 
     words: FrequentWords
-    classes: np.ndarray  # class of each symbol
+    classes: np.ndarray  # of each frequent word
     transition: np.ndarray  # [class before, class]
     emission: np.ndarray  # of each frequent word in its class
     base: np.ndarray  # of each frequent word on its own
+    in_class: np.ndarray  # smoothed count of each class's words
     tokens: int
     distinct: int
-    rare_tokens: int
-    rare_distinct: int
     end_base: float
 
 
@@ -200,7 +266,7 @@ def _most_frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_class_model(training: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """Learn from all of ``training``'s texts; returns the model and the counts ``(word, n)``."""
+    """Learn from all of ``training``'s texts; returns the model and ``word, n, class`` of words outside the frequent ones."""
     counts = stored(training.select("text").mapInArrow(_count_words, "word long, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")))
     texts = training.count()
@@ -214,51 +280,55 @@ def fit_class_model(training: DataFrame) -> tuple[ClassModel, DataFrame]:
              .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
     pairs[found["cell"].to_numpy()] = found["n"].to_numpy()
     pairs = pairs.reshape(SYMBOLS, SYMBOLS)
-    classes = exchange_classes(pairs, CLUSTERED, CLASSES)
-
-    n_classes = int(classes.max()) + 1
-    table = np.zeros((n_classes, n_classes))
-    np.add.at(table, (classes[:, None], classes[None]), pairs)
-    share = (table.sum(0) + PRIOR) / (table.sum() + PRIOR * n_classes)
+    classes = np.full(len(n), LATER)
+    classes[:CLUSTERED] = exchange_classes(pairs, CLUSTERED, CLASSES)[:min(CLUSTERED, len(n))]
+    found = _classified(training, frequent, classes, LATER)[1].select("word", "class").toArrow()
+    classes[frequent.rank_of(found["word"].to_numpy().view(np.uint64))] = found["class"].to_numpy()
+    table, others = _classified(training, frequent, classes, OUTSIDE)
+
+    in_class = np.bincount(classes, n + PRIOR, KINDS)
+    in_class[UNSEEN] += PRIOR
+    for row in others.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        in_class[row["class"]] += row["n"] + PRIOR * row["words"]
+    near = others.select("class", F.explode("near").alias("near")).groupBy("near.before", "class").agg(F.sum("near.n").alias("n"))
+    for row in near.collect():
+        table[row["before"], row["class"]] += row["n"]
+    share = (table.sum(0) + PRIOR) / (table.sum() + PRIOR * KINDS)
     transition = np.log10((table + CLASS_PRIOR * share) / (table.sum(1, keepdims=True) + CLASS_PRIOR))
-    of = classes[_symbols(np.arange(len(n)))]
-    in_class = np.bincount(of, n, n_classes) + PRIOR * np.bincount(of, minlength=n_classes)
     tokens = words + texts
     base_total = tokens + PRIOR * (distinct + 1)
     return ClassModel(
-        frequent, classes, transition, np.log10((n + PRIOR) / in_class[of]), np.log10((n + PRIOR) / base_total),
-        tokens, distinct, int(words - n.sum()), int(max(distinct - (texts > 0) - len(n), 0)),
-        float(np.log10((texts + PRIOR) / base_total))), counts
+        frequent, classes, transition, np.log10((n + PRIOR) / in_class[classes]), np.log10((n + PRIOR) / base_total),
+        in_class, tokens, distinct, float(np.log10((texts + PRIOR) / base_total))), others.drop("near")
 
 
 def _score_batches(model: ClassModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_tokens, known, base, score = (np.zeros(batch.num_rows) for _ in range(4))
-            rare = []
+            rare, rare_before = [], []
             for first, last, data, starts in text_chunks(batch["text"]):
                 found = hash_words(data, starts, lower=True)
                 at = found.first[:last - first + 1]
-                ranks = model.words.rank_of(found.hashes)
+                ranks, before, own = _steps(model.words, model.classes, found.hashes, at)
                 text = np.repeat(np.arange(first, last), np.diff(at))
                 inside = ranks >= 0
                 total = lambda of, weights: np.bincount(of, weights, batch.num_rows)
                 known += total(text[inside], None)
                 base += total(text[inside], model.base[ranks[inside]])
                 score += total(text[inside], model.emission[ranks[inside]])
-                classes = model.classes[_with_ends(_symbols(ranks), at, END)]
-                before = np.concatenate([[model.classes[END]], classes[:-1]])
-                score += total(np.repeat(np.arange(first, last), np.diff(at) + 1), model.transition[before, classes])
+                classed = own >= 0
+                score += total(np.repeat(np.arange(first, last), np.diff(at) + 1)[classed], model.transition[before[classed], own[classed]])
                 n_tokens[first:last] = np.diff(at) + 1
-                others = found.hashes.view(np.int64)[~inside]
-                ends = np.cumsum(np.bincount(text[~inside] - first, minlength=last - first))
-                rare += np.split(others, ends[:-1])
+                ends = np.cumsum(np.bincount(text[~inside] - first, minlength=last - first))[:-1]
+                rare += np.split(found.hashes.view(np.int64)[~inside], ends)
+                rare_before += np.split(before[~classed].astype(np.int32), ends)
             ended = model.end_base if model.tokens else np.log10(PRIOR / (PRIOR * (model.distinct + 1)))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], pa.array(n_tokens.astype(np.int64)),
                  pa.array(known.astype(np.int64) + (model.tokens > 0)), pa.array(base + ended), pa.array(score),
-                 pa.array(rare, pa.list_(pa.int64()))],
-                names=["doc_id", "text_key", "n_tokens", "n_known", "base_score", "score", "rare"])
+                 pa.array(rare, pa.list_(pa.int64())), pa.array(rare_before, pa.list_(pa.int32()))],
+                names=["doc_id", "text_key", "n_tokens", "n_known", "base_score", "score", "rare", "before"])
     return run
 
 
@@ -270,23 +340,29 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     ``base_score`` (log10 probability by smoothed word counts alone) and
     ``score`` (by the class model); ``perplexity`` is the model's per token.
     Letters A-Z count as lower case. A null text is empty: an end alone.
-    Unseen words count as one more rare word. Other columns are ignored.
+    Unseen words count as one more word of those seen once. Other columns are ignored.
     """
-    model, counts = fit_class_model(docs.where(training))
+    model, others = fit_class_model(docs.where(training))
     keyed = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_key", F.xxhash64("text"))
     local = stored(keyed.mapInArrow(_score_batches(model), (
-        "doc_id long, text_key long, n_tokens long, n_known long, base_score double, score double, rare array<long>")))
+        "doc_id long, text_key long, n_tokens long, n_known long, base_score double, score double, "
+        "rare array<long>, before array<int>")))
     rare = local.where(F.size("rare") > 0).dropDuplicates(["doc_id", "text_key"]).select(
-        "doc_id", "text_key", F.explode("rare").alias("word"))
+        "doc_id", "text_key", F.explode(F.arrays_zip("rare", "before")).alias("rare")).select(
+        "doc_id", "text_key", F.col("rare.rare").alias("word"), "rare.before")
+    # What a word of a class adds after another class, beside its own count.
+    after = docs.sparkSession.createDataFrame(
+        [(b, k, float(model.transition[b, k] - np.log10(model.in_class[k]))) for b in range(KINDS) for k in range(ENDING)
+         if model.in_class[k]], "before int, class int, weight double")
     n = F.coalesce("n", F.lit(0)) + PRIOR
     base_total = model.tokens + PRIOR * (model.distinct + 1)
-    rare_total = model.rare_tokens + PRIOR * (model.rare_distinct + 1)
-    sums = (rare.join(counts, "word", "left").groupBy("doc_id", "text_key").agg(
-        F.count("n").alias("more_known"), F.sum(F.log10(n / base_total)).alias("more_base"),
-        F.sum(F.log10(n / rare_total)).alias("more_score")))
+    sums = (rare.join(others, "word", "left").withColumn("class", F.coalesce("class", F.lit(UNSEEN)))
+            .join(F.broadcast(after), ["before", "class"]).groupBy("doc_id", "text_key").agg(
+                F.count("n").alias("more_known"), F.sum(F.log10(n / base_total)).alias("more_base"),
+                F.sum(F.log10(n) + F.col("weight")).alias("more_score")))
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return (local.drop("rare").join(sums, ["doc_id", "text_key"], "left")
+    return (local.drop("rare", "before").join(sums, ["doc_id", "text_key"], "left")
             .select("doc_id", "n_tokens", plus("n_known", "more_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
                     plus("base_score", "more_base"), plus("score", "more_score"))
             .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))

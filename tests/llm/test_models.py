@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from paddock.llm import class_model
 from paddock.llm.class_model import exchange_classes, score_texts
 from paddock.llm.language_id import ByteNetwork, identify_languages
 from paddock.llm.token_counts import token_counts
@@ -72,6 +73,19 @@ def test_exchange_finds_words_that_share_neighbours():
     assert len({(i % 3, int(c)) for i, c in enumerate(found)}) == 3
 
 
+@pytest.mark.parametrize("frequent", [1 << 18, 1500])
+def test_words_outside_the_clusters_have_classes(spark, monkeypatch, frequent):
+    # Made-up texts in which words of two kinds take turns; the last ones of each kind are the rarest.
+    monkeypatch.setattr(class_model, "FREQUENT", frequent)
+    rng = random.Random(1)
+    word = lambda kind: f"{kind}{min(rng.randrange(1000), rng.randrange(1000))}"
+    rows = [(i, " ".join(word("ab"[k % 2]) for k in range(i, i + 200))) for i in range(300)]
+    rows += [(1000 + k, f"a{k % 9} b{900 + k}") for k in range(80)] + [(2000 + k, f"b{k % 9} b{900 + k}") for k in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 1000).collect()}
+    assert np.mean([got[1000 + k] - got[2000 + k] for k in range(80)]) > 1
+
+
 def test_class_model_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).select("doc_id", "text")
     docs = docs.where("doc_id < 3000").unionAll(spark.createDataFrame(
