@@ -40,7 +40,7 @@ COUNT_WINDOW = "1 day"
 
 
 # Raise it only when a change makes stored state unreadable: the streams then start over.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
@@ -49,14 +49,14 @@ def stream_home(spark: SparkSession, job: str, source: str) -> str:
 
 
 def row_digest(df: DataFrame):
-    """SHA-256 of a row's full content, times to the microsecond.
+    """SHA-256 of a row's full content as 32 bytes, times to the microsecond.
 
     Equal rows hash equally: NaN and null included, and a negative zero like zero.
     """
     content = [(F.col(f.name) + F.lit(0.0)).alias(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType))
                else F.col(f.name) for f in df.schema.fields]
     exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    return F.sha2(F.to_json(F.struct(*content), {"timestampNTZFormat": exact, "timestampFormat": exact}), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*content), {"timestampNTZFormat": exact, "timestampFormat": exact}), 256))
 
 
 def ingest_distinct(spark: SparkSession, pattern: str, home: str, max_files: int | None = None) -> str:

@@ -102,3 +102,8 @@ def test_rows_a_microsecond_apart_are_different_and_zeros_are_equal(spark):
                       UNION ALL SELECT timestamp_ntz'2020-01-01 10:00:00.000002', 0.0D
                       UNION ALL SELECT timestamp_ntz'2020-01-01 10:00:00.000002', -0.0D""")
     assert df.select(SJ.row_digest(df)).distinct().count() == 2
+
+
+def test_row_digests_are_kept_as_bytes(spark):
+    df = spark.createDataFrame([(1, "a"), (1, None)], "id long, text string")
+    assert [len(r[0]) for r in df.select(SJ.row_digest(df)).collect()] == [32, 32]
