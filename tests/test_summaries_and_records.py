@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
+from paddock.operators import contests as K
 from paddock.plans import records_jobs as RJ
 from paddock.plans import summary_jobs as SJ
 
@@ -112,3 +113,17 @@ def test_runner_lists_unstack_to_every_input_row(spark, data_root):
     back = stack_runner_lists(SJ.race_runner_lists(spark, folder))
     _, rows = duck(folder, "SELECT RaceID, HorseID, NULLIF(BeatenMargin, 999) FROM race_entries")
     assert as_bag(map(tuple, back.collect())) == as_bag(rows)
+
+
+def test_field_summary_takes_each_row_once(spark, capsys):
+    rows = spark.sql("""SELECT * FROM VALUES
+        (1L, 10L, TIMESTAMP_NTZ'2021-01-01 12:00:00', 2.0D), (1L, 10L, TIMESTAMP_NTZ'2021-01-01 12:00:00', 2.0D),
+        (1L, 11L, TIMESTAMP_NTZ'2021-01-01 11:00:00', 999.0D), (2L, 10L, NULL, NULL), (NULL, NULL, NULL, 1.0D)
+        AS t(RaceID, HorseID, RaceStartTime, BeatenMargin)""")
+    got = K.race_field_summary(rows)
+    found = {r.RaceID: (r.runners, r.horses, str(r.start_time), r.start_times, r.known_margins, r.one_runner) for r in got.collect()}
+    assert found == {1: (3, 2, "2021-01-01 11:00:00", 2, 2, False), 2: (1, 1, "None", 0, 0, True),
+                     None: (1, 0, "None", 0, 1, False)}
+    capsys.readouterr()
+    got.explain()
+    assert "Expand" not in capsys.readouterr().out  # which would copy every row for each distinct count
