@@ -11,7 +11,9 @@ then runs by 32 bits of their hash, in cells of a few bytes. Tasks keep what may
 be frequent as bit tables of fixed size, which let some rare runs pass but lose
 no frequent one; the final counts decide. Every count is summed within a task
 before it is shuffled, so a passage that stands in very many texts is a few
-rows. Words are told apart by 64-bit hashes of word and language.
+cells. The tasks' counts of windows are packed into one row for each range of
+their keys and added up before ROLLUP, which so gets every window once. Words
+are told apart by 64-bit hashes of word and language.
 """
 
 from __future__ import annotations
@@ -37,9 +39,14 @@ SCORE_SCALE = 2_000_000
 UNKNOWN = "und"
 
 FILTER_BITS = 27
-GATHERED_ROWS = 2_000_000
+GATHERED_ROWS = 500_000
 GATHERED_RUNS = 8_000_000
+# Text taken at a time; its words and windows need some fifty times as much memory.
+CHUNK_BYTES = 1 << 20
 WINDOW = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
+# A window's words, zero where it has fewer, and its count.
+WINDOW_CELL = np.dtype([("words", "<u8", MAX_WORDS), ("n", "<i8")])
+WINDOW_RANGE_BITS = 14
 # Groups that share the sort of one language's phrases.
 RANK_GROUPS = 64
 
@@ -78,33 +85,36 @@ def _word_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Ar
 def _summed(chunks: Iterator[tuple[np.ndarray, Callable[[np.ndarray], dict]]]) -> Iterator[pa.RecordBatch]:
     """Count equal keys; ``columns(places)`` of a chunk gives the columns of the keys at some places.
 
-    The counts are given out whenever many rows have gathered.
+    The counts are given out whenever many different keys have gathered.
     """
     waiting, size = [], 0
 
-    def merged() -> Iterator[pa.RecordBatch]:
+    def merged() -> tuple[np.ndarray, np.ndarray, pa.Table]:
         keys, n, tables = zip(*waiting, strict=True)
-        _, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        total = np.bincount(which, np.concatenate(n)).astype(np.int64)
-        yield from pa.concat_tables(tables).take(first).append_column("n", pa.array(total)).to_batches()
+        keys, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        return keys, np.bincount(which, np.concatenate(n)).astype(np.int64), pa.concat_tables(tables).take(first)
 
     for keys, columns in chunks:
         keys, first, n = np.unique(keys, return_index=True, return_counts=True)
         waiting.append((keys, n, pa.table(columns(first))))
         size += len(keys)
         if size > GATHERED_ROWS:
-            yield from merged()
-            waiting, size = [], 0
+            waiting = [merged()]
+            size = len(waiting[0][0])
+            if size > GATHERED_ROWS // 2:
+                yield from waiting[0][2].append_column("n", pa.array(waiting[0][1])).to_batches()
+                waiting, size = [], 0
     if size:
-        yield from merged()
+        _, n, table = merged()
+        yield from table.append_column("n", pa.array(n)).to_batches()
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """A few MB of text at a time: bytes, word spans, word keys, whether the next word follows, and languages."""
+    """A piece of the texts at a time: bytes, word spans, word keys, whether the next word follows, and languages."""
     for batch in batches:
         names, which = np.unique(np.array(batch["lang"].to_pylist(), object), return_inverse=True)
         salts = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest()) for x in names], np.uint64)
-        for first, last, data, starts in text_chunks(batch["text"]):
+        for first, last, data, starts in text_chunks(batch["text"], CHUNK_BYTES):
             words = hash_words(data, starts, lower=True, gaps=_GAP)
             lang = np.repeat(which[first:last], np.diff(words.first))
             piece = np.cumsum(_PIECE_END[data])[words.starts]
@@ -199,34 +209,80 @@ def _run_filter(texts: DataFrame, filters: list[KeyFilter], min_count: int) -> K
                      .mapInArrow(_frequent_runs(min_count), "run long"), "run")
 
 
+def _added_up(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each different window of some cells with its whole count, in the order of the windows' keys, and these."""
+    cells = np.concatenate(parts)
+    keys = np.zeros(len(cells), np.uint64)
+    for i in range(MAX_WORDS):
+        keys = mix(keys * np.uint64(5) + cells["words"][:, i])
+    keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
+    n = np.bincount(which, cells["n"])
+    cells = cells[first]
+    cells["n"] = n
+    return keys, cells
+
+
+def _packed_windows(keys: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+    """One row for each range of keys, with its cells."""
+    ranges = (keys >> np.uint64(64 - WINDOW_RANGE_BITS)).astype(np.int32)
+    first = np.flatnonzero(np.diff(ranges, prepend=-1))
+    offsets = (np.append(first, len(cells)) * cells.itemsize).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(ranges[first]), pa.Array.from_buffers(
+        pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(cells)])], names=["range", "cells"])
+
+
 def _count_windows(filters: list[KeyFilter]):
+    """Counts of the longest windows, packed by ranges of their keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def chunks():
-            for _, _, keys, follows, lang in _words(batches):
-                starts, _ = _possible_runs(keys, follows, filters)
-                at = np.flatnonzero(starts[1])
-                window = [np.where(starts[i], _later(keys, i), np.uint64(0))[at] for i in range(MAX_WORDS)]
-                whole = window[0]
-                for w in window[1:]:
-                    whole = mix(whole * np.uint64(5) + w)
-                yield whole, lambda i, at=at, window=window, lang=lang: {
-                    "lang": lang(at[i]), **{c: w[i].view(np.int64) for c, w in zip(WINDOW, window, strict=True)}}
-        return _summed(chunks())
+        waiting, size = [], 0
+        for _, _, keys, follows, _ in _words(batches):
+            starts, _ = _possible_runs(keys, follows, filters)
+            at = np.flatnonzero(starts[1])
+            cells = np.ones(len(at), WINDOW_CELL)
+            for i in range(MAX_WORDS):
+                cells["words"][:, i] = np.where(starts[i], _later(keys, i), np.uint64(0))[at]
+            waiting.append(_added_up([cells])[1])
+            size += len(waiting[-1])
+            if size > GATHERED_ROWS:
+                keys, cells = _added_up(waiting)
+                waiting, size = [cells], len(cells)
+                if size > GATHERED_ROWS // 2:
+                    yield _packed_windows(keys, cells)
+                    waiting, size = [], 0
+        if size:
+            yield _packed_windows(*_added_up(waiting))
     return run
 
 
+def _sum_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window once, with its count over all tasks; rows must come in the order of ``range``."""
+    def rows(cells: np.ndarray) -> pa.RecordBatch:
+        words = [pa.array(cells["words"][:, i].astype(np.int64)) for i in range(MAX_WORDS)]
+        return pa.RecordBatch.from_arrays([*words, pa.array(cells["n"].copy())], names=[*WINDOW, "n"])
+
+    waiting = np.empty(0, WINDOW_CELL)
+    for batch in batches:
+        if batch.num_rows:
+            keys, cells = _added_up([waiting, np.frombuffer(b"".join(batch["cells"].to_pylist()), WINDOW_CELL)])
+            # The last range's other cells may come with the next batch.
+            last = (keys >> np.uint64(64 - WINDOW_RANGE_BITS)).astype(np.int32) == batch["range"][-1].as_py()
+            yield rows(cells[~last])
+            waiting = cells[last]
+    yield rows(waiting)
+
+
 def _phrase_counts(windows: DataFrame, min_count: int) -> DataFrame:
-    """``lang, words, a`` of every phrase of two or more words that occurs often enough.
+    """``words, a`` of every phrase of two or more words that occurs often enough.
 
     A phrase's count is the sum over all windows that begin with it.
     """
-    sums = windows.rollup("lang", *WINDOW).agg(F.sum("n").alias("a"), F.grouping_id().alias("summed"))
+    sums = windows.rollup(*WINDOW).agg(F.sum("n").alias("a"), F.grouping_id().alias("summed"))
     words = F.lit(None)
     for length in range(2, MAX_WORDS + 1):
         # The rolled-up columns of this length are the last ones; a zero is padding.
         this = (F.col("summed") == (1 << (MAX_WORDS - length)) - 1) & (F.col(WINDOW[length - 1]) != 0)
         words = F.when(this, F.array(*WINDOW[:length])).otherwise(words)
-    return sums.where(F.col("a") >= min_count).select("lang", words.alias("words"), "a").where("words IS NOT NULL")
+    return sums.where(F.col("a") >= min_count).select(words.alias("words"), "a").where("words IS NOT NULL")
 
 
 def _wide(c: str | Column) -> Column:
@@ -281,9 +337,13 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP_PHR
     filters = [KeyFilter(frequent, "word")]
     while len(filters) < MAX_WORDS - 1:
         filters.append(_run_filter(texts, filters, min_count))
-    columns = ", ".join(f"{c} long" for c in WINDOW)
-    windows = texts.mapInArrow(_count_windows(filters), f"lang string, {columns}, n long")
-    phrases = stored(_phrase_counts(windows, min_count))
+    windows = (texts.mapInArrow(_count_windows(filters), "range int, cells binary")
+               .repartition("range").sortWithinPartitions("range")
+               .mapInArrow(_sum_windows, ", ".join(f"{c} long" for c in [*WINDOW, "n"])))
+    # A word's key stands for its language too, so the first word tells that of the phrase.
+    langs = sent_if_small(frequent.select(F.col("word").alias("first"), "lang"), BROADCAST_IDS)
+    phrases = stored(_phrase_counts(windows, min_count).withColumn("first", F.get("words", F.lit(0)))
+                     .join(langs, "first").select("lang", "words", "a"))
 
     parts = stored(phrases.select("words", "a").unionAll(frequent.select(F.array("word"), "n")))
     left = (_scored(phrases, parts).join(_absorbed(phrases), "words", "left")

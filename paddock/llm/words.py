@@ -94,8 +94,8 @@ def hash_words(data: np.ndarray, text_starts: np.ndarray, lower: bool = False, g
     return Words(hashes, starts, ends, np.searchsorted(starts, text_starts))
 
 
-def text_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a text column into runs of rows of a few MB.
+def text_chunks(column: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a text column into runs of rows of about ``chunk_bytes``.
 
     Yields the first row, the row after the last, the UTF-8 bytes with a line
     feed after each text, and where each text starts (one more entry for the
@@ -105,7 +105,7 @@ def text_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int,
     first, size = 0, 0
     for i, text in enumerate(texts):
         size += len(text or b"")
-        if size >= CHUNK_BYTES or i == len(texts) - 1:
+        if size >= chunk_bytes or i == len(texts) - 1:
             part = [t or b"" for t in texts[first:i + 1]]
             starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in part])])
             yield first, i + 1, np.frombuffer(b"\n".join(part) + b"\n", np.uint8), starts

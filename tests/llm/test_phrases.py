@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from paddock.llm import phrases
@@ -69,3 +71,25 @@ def test_a_shuffled_join_changes_nothing(spark, monkeypatch):
 def test_texts_without_frequent_phrases_give_no_rows(spark):
     docs = spark.createDataFrame([(1, "one two three", "en", "", ""), (2, None, None, "", "")], COLUMNS)
     assert collocations(docs).count() == collocations(docs.limit(0)).count() == 0
+
+
+def test_windows_of_many_tasks_become_one_row_each():
+    words = np.random.default_rng(3).integers(1, 4, (900, phrases.MAX_WORDS)).astype(np.uint64)
+    cells = np.ones(len(words), phrases.WINDOW_CELL)
+    cells["words"] = words
+    packed = pa.Table.from_batches([phrases._packed_windows(*phrases._added_up([part])) for part in np.split(cells, 9)])
+    assert packed.num_rows < len(words)
+    batches = packed.sort_by("range").combine_chunks().to_batches(max_chunksize=7)
+    rows = [tuple(row.values()) for got in phrases._sum_windows(iter(batches)) for row in got.to_pylist()]
+    assert sorted(rows) == sorted((*w, n) for w, n in Counter(map(tuple, words.tolist())).items())
+
+
+def test_counts_given_out_early_add_up(monkeypatch):
+    monkeypatch.setattr(phrases, "GATHERED_ROWS", 4)
+    texts = ["a b c a", "d e f g h", "a a", "b i j k l m", "a"]
+    batches = [pa.RecordBatch.from_pydict({"text": [t], "lang": ["en"]}) for t in texts]
+    rows = [row for got in phrases._count_words(iter(batches)) for row in got.to_pylist()]
+    found = Counter()
+    for row in rows:
+        found[row["text"]] += row["n"]
+    assert found == Counter(" ".join(texts).split()) and len(rows) > len(found)
