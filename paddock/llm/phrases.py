@@ -41,7 +41,7 @@ UNKNOWN = "und"
 FILTER_BITS = 27
 GATHERED_ROWS = 500_000
 GATHERED_RUNS = 8_000_000
-# Text taken at a time; its words and windows need some fifty times as much memory.
+# Text taken at a time; its words and windows need many times as much memory.
 CHUNK_BYTES = 1 << 20
 WINDOW = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
 # A window's words, zero where it has fewer, and its count.
