@@ -94,3 +94,21 @@ def test_history_windows_move_only_needed_columns(spark, data_root, capsys):
     optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert optimized.count("Window [") >= 5
     assert not [line for line in optimized.splitlines() if "FoalingDate" in line and "LogicalRDD" not in line]
+
+
+def test_history_windows_move_no_other_columns(spark, capsys):
+    # Made-up rows: one horse with a repeated row, and a column that no history needs.
+    ids = {c: F.lit(1).cast("long") for c in ("HorseID", "DamID", "SireID", "JockeyID", "TrainerID")}
+    df = spark.range(6).select(
+        (F.col("id") % 5).alias("RaceID"), F.lit("sand").alias("Surface"), *[v.alias(c) for c, v in ids.items()],
+        F.timestamp_seconds((F.col("id") % 5) * 86400).alias("RaceStartTime"),
+        *[(F.col("id") % 5).cast("double").alias(d) for d in MJ.DIMS]).checkpoint()
+    out = MJ.joined_factor_histories(df, F.col("RaceID") >= 2)
+    out.explain(mode="formatted")
+    windows = [part for part in capsys.readouterr().out.split("\n\n") if ") Window\n" in part]
+    assert windows and not any("Surface" in part for part in windows)
+    got = sorted((r.RaceID, r.Surface, r.h_dim1_avg, r.t_dim5_avg) for r in out.filter("RaceID >= 2").collect())
+    assert got == [(2, "sand", 1 / 3, 1 / 3), (3, "sand", 0.75, 0.75), (4, "sand", 1.5, 1.5)]
+    chained = MJ.factor_histories(df).filter("RaceID >= 2").select(out.columns)
+    assert sorted(map(tuple, chained.collect())) == sorted(map(tuple, out.filter("RaceID >= 2").collect()))
+    assert out.count() == 6 and out.filter("RaceID < 2 AND h_dim1_avg IS NULL").count() == 3
